@@ -4,30 +4,120 @@ Each function takes a SparkSession and the folder holding the landing datasets
 (``trip_records``, ``trip_csv_lines``, ``zone_lookup``, ``weather_replies`` as Parquet), runs the
 job and returns its result as a lazy DataFrame. Jobs that write keep their layers in a lake of
 their own under the session's lake root (see :mod:`farelake.lake`), so jobs never share tables.
+
+The deliveries these presets expect: 2023-01 as CSV files, 2023-02 and 2023-03 as Parquet files;
+a full refresh loads 2023-01 and 2023-02 and the incremental append adds 2023-03.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import enrich, ingest
+from farelake.lake import Lake
+from farelake.plans import enrich, ingest, pipelines
+from farelake.sinks import tables
 from farelake.sources.landing import Landing
 
-CSV_MONTH = "2023-01"
+CSV_MONTHS = ("2023-01",)
 PARQUET_MONTHS = ("2023-02", "2023-03")
+ALL_MONTHS = ("2023-01", "2023-02", "2023-03")
 REFRESH_MONTHS = ("2023-01", "2023-02")
 APPEND_MONTH = "2023-03"
 
 
-def _landing(spark: SparkSession, folder: str) -> Landing:
-    return Landing.under(spark, folder)
+def _setup(spark: SparkSession, folder: str, job: str) -> tuple[Landing, Lake]:
+    return Landing.under(spark, folder), Lake.for_sources(spark, job, folder)
+
+
+def trips_through(land: Landing, months=REFRESH_MONTHS) -> DataFrame:
+    """Conformed, windowed trips of several delivery months as one lazy plan."""
+    out = None
+    for m in months:
+        part = (ingest.csv_trip_month(land.trip_csv_lines(), m) if m in CSV_MONTHS
+                else ingest.parquet_trip_month(land.trip_records(), m))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Trips of 2023-01 (CSV) and 2023-02 (Parquet) with zones and weather, computed lazily."""
-    land = _landing(spark, folder)
-    trips = ingest.csv_trip_month(land.trip_csv_lines(), CSV_MONTH).unionByName(
-        ingest.parquet_trip_month(land.trip_records(), "2023-02"))
+    land = Landing.under(spark, folder)
     zones = ingest.zone_lookup(land.zone_lookup())
     weather = ingest.weather_days(land.weather_replies(), list(REFRESH_MONTHS))
-    return enrich.enrich_trips(trips, zones, weather)
+    return enrich.enrich_trips(trips_through(land), zones, weather)
+
+
+def ingest_csv_trip_month(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "ingest_csv_trip_month")
+    return pipelines.process_csv_month(land, lake, "2023-01")
+
+
+def ingest_parquet_trip_month(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "ingest_parquet_trip_month")
+    return pipelines.process_parquet_month(land, lake, "2023-02")
+
+
+def ingest_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "ingest_zone_lookup")
+    return pipelines.process_zones(land, lake)
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "ingest_weather")
+    pipelines.archive_replies(land, lake)
+    return lake_weather_all(land, lake)
+
+
+def lake_weather_all(land: Landing, lake: Lake) -> DataFrame:
+    from farelake.sinks import lake as lake_io
+    return lake_io.write_processed(ingest.weather_days(land.weather_replies()), lake.processed("weather", "all"))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "full_refresh")
+    return pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+
+
+def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "incremental_append")
+    pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+    return pipelines.incremental_append(land, lake, APPEND_MONTH)
+
+
+def incremental_append_replace_period(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "incremental_append_replace_period")
+    pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+    pipelines.append_replace_period(land, lake, APPEND_MONTH)
+    return pipelines.append_replace_period(land, lake, APPEND_MONTH)
+
+
+def load_trip_periods(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "load_trip_periods")
+    periods = [pipelines.process_month(land, lake, m, CSV_MONTHS) for m in ALL_MONTHS]
+    return pipelines.load_trip_periods(lake, periods)
+
+
+def publish_enriched_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the view over a January-only trips table, then append February (adding airport_fee)."""
+    land, lake = _setup(spark, folder, "publish_enriched_view")
+    january = pipelines.process_csv_month(land, lake, "2023-01")
+    february = pipelines.process_parquet_month(land, lake, "2023-02")
+    pipelines.load_trip_periods(lake, [january])
+    pipelines.replace_dimension(lake, pipelines.ZONES, pipelines.process_zones(land, lake))
+    pipelines.replace_dimension(lake, pipelines.WEATHER, pipelines.process_weather(land, lake, REFRESH_MONTHS))
+    pipelines.publish_view(lake)
+    tables.append_add_fields(february, lake.table(pipelines.TRIPS))
+    return spark.table(lake.table(pipelines.VIEW))
+
+
+def materialize_trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "materialize_trips_enriched")
+    pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+    return pipelines.materialize_enriched(lake)
+
+
+def append_weather_strict(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "append_weather_strict")
+    pipelines.replace_dimension(lake, pipelines.WEATHER, pipelines.process_weather(land, lake, REFRESH_MONTHS))
+    batch = pipelines.process_weather(land, lake, [APPEND_MONTH])
+    return pipelines.append_weather_strict(lake, batch)
