@@ -58,19 +58,22 @@ def replace_tokens_with_null(c: Column, tokens: Sequence[str] = specs.DEFAULT_NA
     return F.when(~c.isin(list(tokens)) | c.isNull(), c)
 
 
-def conform_trips(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def conform_trips(df: DataFrame, keep: Sequence[str] = (), add_absent: bool = True) -> DataFrame:
     """Conform a trip delivery of any origin to the common trip schema.
 
     The four clustering keys turn null or NaN into 0 and become bigint; DOLocationID becomes
     bigint and RatecodeID double, both keeping nulls; the flag becomes text; timestamps become
-    zone-less; amounts are doubles. A column the delivery lacks is a typed null. Conforming an
-    already conformed frame changes nothing. ``keep`` columns lead the output unchanged.
+    zone-less; amounts are doubles. A column the delivery lacks is a typed null, or is left out
+    with ``add_absent=False`` (the processed layer stores what was delivered, so a later period can
+    add the column to the table). Conforming an already conformed frame changes nothing. ``keep``
+    columns lead the output unchanged.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
     exprs: list[Column] = [F.col(k) for k in keep]
     for name, dtype in specs.TRIP_COLUMNS:
         if name not in source:
-            exprs.append(F.lit(None).cast(dtype).alias(name))
+            if add_absent:
+                exprs.append(F.lit(None).cast(dtype).alias(name))
             continue
         c, st = F.col(name), source[name]
         if name in specs.FILL_ZERO_COLUMNS:
@@ -87,3 +90,9 @@ def conform_trips(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             c = c.cast(dtype)
         exprs.append(c.alias(name))
     return df.select(*exprs)
+
+
+def align_trip_columns(df: DataFrame) -> DataFrame:
+    """The trip columns in schema order, absent ones as typed nulls."""
+    have = set(df.columns)
+    return df.select(*[F.col(n) if n in have else F.lit(None).cast(t).alias(n) for n, t in specs.TRIP_COLUMNS])

@@ -65,3 +65,24 @@ def month_window(month: str) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime(year, mon, 1)
     end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1)
     return start, end
+
+
+def month_start_of(month: Column) -> Column:
+    """``YYYY-MM`` text to the zone-less timestamp of the month's first day."""
+    return F.to_date(F.concat(month, F.lit("-01"))).cast("timestamp_ntz")
+
+
+def in_month_of(ts: Column | str, month: Column) -> Column:
+    """``ts`` lies in the month named by a column: ``[first day, first day of next month)``."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    start = F.to_date(F.concat(month, F.lit("-01")))
+    return (c >= start.cast("timestamp_ntz")) & (c < F.add_months(start, 1).cast("timestamp_ntz"))
+
+
+def month_reason_of(ts: Column | str, month: Column) -> Column:
+    """Like :func:`window_reason`, for the month named by a column."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    start = F.to_date(F.concat(month, F.lit("-01")))
+    return (F.when(c.isNull(), F.lit("null_pickup"))
+            .when(c < start.cast("timestamp_ntz"), F.lit("before"))
+            .when(c >= F.add_months(start, 1).cast("timestamp_ntz"), F.lit("after")))

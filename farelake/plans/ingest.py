@@ -71,8 +71,8 @@ def _sql_text_to_long(x: str) -> str:
             f"THEN CAST(trunc(CAST({x} AS DOUBLE)) AS BIGINT) ELSE CAST({x} AS BIGINT) END")
 
 
-def _sql_landed_column(name: str) -> str:
-    dtype = specs.TRIP_LANDING_TYPES[name].simpleString()
+def _sql_landed_column(name: str, types=None) -> str:
+    dtype = (types or specs.TRIP_LANDING_TYPES)[name].simpleString()
     if dtype == "bigint":
         return f"{_sql_text_to_long(name)} AS {name}"
     if dtype == "string":
@@ -145,8 +145,40 @@ def sql_weather_cte(name: str, months: Sequence[str] | None = None) -> str:
     )
 
 
+def sql_csv_typed_cte(name: str, types, where: str = "TRUE") -> str:
+    """CSV lines with declared types (header matched by name), keeping file_name and line_no."""
+    return (
+        f"{name}_header AS (SELECT file_name, list_transform(string_split(line, ','), lambda x: lower(trim(x))) AS h "
+        f"FROM trip_csv_lines WHERE line_no = 1),\n"
+        f"{name}_split AS (SELECT l.file_name, l.line_no, string_split(l.line, ',') AS f, h.h "
+        f"FROM trip_csv_lines l JOIN {name}_header h USING (file_name) WHERE l.line_no <> 1 AND {where}),\n"
+        f"{name}_text AS (SELECT file_name, line_no, "
+        + ", ".join(f"nullif(f[list_position(h, '{n.lower()}')], '') AS {n}" for n in types)
+        + f" FROM {name}_split),\n"
+        f"{name} AS (SELECT file_name, line_no, "
+        + ", ".join(_sql_landed_column(n, types) for n in types) + f" FROM {name}_text)"
+    )
+
+
+def sql_trips_cte(months: Sequence[str], csv_months: Sequence[str] = ("2023-01",)) -> str:
+    """CTEs ending in ``trips``: the conformed, windowed trips of ``months`` stacked."""
+    ctes = [CSV_LANDED_SQL_CTE]
+    names = []
+    for m in months:
+        name = "trips_" + m.replace("-", "_")
+        names.append(name)
+        ctes.append(sql_csv_month_cte(name, m) if m in csv_months else sql_parquet_month_cte(name, m))
+    ctes.append("trips AS (" + " UNION ALL ".join(f"SELECT * FROM {n}" for n in names) + ")")
+    return ",\n".join(ctes)
+
+
 CSV_TRIP_MONTH_SQL = ("WITH " + CSV_LANDED_SQL_CTE + ",\n" + sql_csv_month_cte("trips", "2023-01")
                       + "\nSELECT * FROM trips")
 PARQUET_TRIP_MONTH_SQL = ("WITH " + sql_parquet_month_cte("trips", "2023-02") + "\nSELECT * FROM trips")
 ZONE_LOOKUP_SQL = "WITH " + ZONES_SQL_CTE + "\nSELECT * FROM zones"
 WEATHER_DAYS_SQL = "WITH " + sql_weather_cte("weather") + "\nSELECT * FROM weather"
+# The trips table after loading 2023-01 to 2023-03, in stored column order.
+TRIPS_TABLE_SQL = "WITH " + sql_trips_cte(["2023-01", "2023-02", "2023-03"]) + "\nSELECT * FROM trips"
+# Both Parquet months as the file stream appends them.
+PARQUET_MONTHS_SQL = ("WITH " + sql_parquet_month_cte("feb", "2023-02") + ",\n" + sql_parquet_month_cte("mar", "2023-03")
+                      + "\nSELECT * FROM feb UNION ALL SELECT * FROM mar")

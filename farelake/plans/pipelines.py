@@ -57,7 +57,7 @@ def process_csv_month(land: Landing, lake: Lake, month: str, lines: DataFrame |
     """Conform and window one CSV month and replace ``processed/trips/M``, counting rows read and kept."""
     counts = StageCounts(month)
     parsed = counts.read(ingest.parse_trip_csv(lines if lines is not None else land.trip_csv_lines()))
-    kept = counts.kept(ingest.month_trips(ingest.conform_trips(parsed), month))
+    kept = counts.kept(ingest.month_trips(ingest.conform_trips(parsed, add_absent=False), month))
     out = lake_io.write_processed(kept, lake.processed("trips", month))
     counts.log()
     return out
@@ -66,7 +66,7 @@ def process_csv_month(land: Landing, lake: Lake, month: str, lines: DataFrame |
 def process_parquet_month(land: Landing, lake: Lake, month: str) -> DataFrame:
     counts = StageCounts(month)
     delivered = counts.read(land.trip_records().where(F.col(specs.DELIVERY_MONTH) == month))
-    kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered), month))
+    kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered, add_absent=False), month))
     out = lake_io.write_processed(kept, lake.processed("trips", month))
     counts.log()
     return out

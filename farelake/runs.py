@@ -13,8 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from farelake import specs
+from farelake.functions.conform import align_trip_columns
 from farelake.lake import Lake
-from farelake.plans import enrich, ingest, pipelines
+from farelake.plans import enrich, ingest, pipelines, raw, reports
+from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
 from farelake.sources.landing import Landing
 
@@ -48,13 +53,15 @@ def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_csv_trip_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Conform and window the January CSV delivery into processed Parquet; rows read back, with
+    the airport fee the delivery lacks as a null column."""
     land, lake = _setup(spark, folder, "ingest_csv_trip_month")
-    return pipelines.process_csv_month(land, lake, "2023-01")
+    return align_trip_columns(pipelines.process_csv_month(land, lake, "2023-01"))
 
 
 def ingest_parquet_trip_month(spark: SparkSession, folder: str) -> DataFrame:
     land, lake = _setup(spark, folder, "ingest_parquet_trip_month")
-    return pipelines.process_parquet_month(land, lake, "2023-02")
+    return align_trip_columns(pipelines.process_parquet_month(land, lake, "2023-02"))
 
 
 def ingest_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +70,9 @@ def ingest_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every reply unchanged, then flatten all counted replies into processed weather."""
     land, lake = _setup(spark, folder, "ingest_weather")
     pipelines.archive_replies(land, lake)
-    return lake_weather_all(land, lake)
-
-
-def lake_weather_all(land: Landing, lake: Lake) -> DataFrame:
-    from farelake.sinks import lake as lake_io
     return lake_io.write_processed(ingest.weather_days(land.weather_replies()), lake.processed("weather", "all"))
 
 
@@ -121,3 +124,154 @@ def append_weather_strict(spark: SparkSession, folder: str) -> DataFrame:
     pipelines.replace_dimension(lake, pipelines.WEATHER, pipelines.process_weather(land, lake, REFRESH_MONTHS))
     batch = pipelines.process_weather(land, lake, [APPEND_MONTH])
     return pipelines.append_weather_strict(lake, batch)
+
+
+# ----------------------------------------------------------------------------------------------
+# Trip tables: load, then read
+
+
+def _loaded_trips(spark: SparkSession, folder: str, job: str) -> tuple[Lake, DataFrame]:
+    land, lake = _setup(spark, folder, job)
+    periods = [pipelines.process_month(land, lake, m, CSV_MONTHS) for m in ALL_MONTHS]
+    pipelines.load_trip_periods(lake, periods)
+    return lake, spark.table(lake.table(pipelines.TRIPS))
+
+
+def trip_day_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    _, table = _loaded_trips(spark, folder, "trip_day_partitions")
+    return reports.trip_day_partitions(table)
+
+
+def window_read_pruned(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with pickup in [2023-02-10, 2023-02-20), reading only the day partitions it touches."""
+    lake, _ = _loaded_trips(spark, folder, "window_read_pruned")
+    return tables.read_window(spark, lake.table(pipelines.TRIPS), "2023-02-10", "2023-02-20")
+
+
+def cluster_filtered_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """March trips of vendor 2 from zone 237, paid by card, with one passenger."""
+    lake, _ = _loaded_trips(spark, folder, "cluster_filtered_trips")
+    window = tables.read_window(spark, lake.table(pipelines.TRIPS), "2023-03-01", "2023-04-01")
+    return window.where((F.col("VendorID") == 2) & (F.col("PULocationID") == 237)
+                        & (F.col("payment_type") == 1) & (F.col("passenger_count") == 1))
+
+
+# ----------------------------------------------------------------------------------------------
+# Deliveries and audits
+
+
+def conform_trip_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conform_trip_schema(Landing.under(spark, folder).trip_records())
+
+
+def filter_trip_window(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.filter_trip_window(Landing.under(spark, folder).trip_records(), "2023-02-10", "2023-02-20")
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing.under(spark, folder)
+    return reports.stage_counts(land.trip_csv_lines(), land.trip_records(), CSV_MONTHS[0])
+
+
+def late_and_outlier_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows dropped by their delivery month's window, written to a quarantine table."""
+    land, lake = _setup(spark, folder, "late_and_outlier_trips")
+    dropped = reports.late_and_outlier_trips(land.trip_csv_lines(), land.trip_records(), CSV_MONTHS[0])
+    tables.write_table(dropped, lake.table("quarantine_trips"), lake.quarantine("trips"))
+    return spark.table(lake.table("quarantine_trips"))
+
+
+def duplicate_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_zone_ids(Landing.under(spark, folder).zone_lookup())
+
+
+def _all_trips(spark: SparkSession, folder: str) -> tuple[Landing, DataFrame]:
+    land = Landing.under(spark, folder)
+    return land, trips_through(land, ALL_MONTHS)
+
+
+def enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    land, trips = _all_trips(spark, folder)
+    return reports.enrichment_gaps(trips, ingest.zone_lookup(land.zone_lookup()),
+                                   ingest.weather_days(land.weather_replies()))
+
+
+def weather_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    land, trips = _all_trips(spark, folder)
+    return reports.weather_missing_days(trips, ingest.weather_days(land.weather_replies()))
+
+
+def daily_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    land, trips = _all_trips(spark, folder)
+    return reports.daily_trips_with_weather(trips, ingest.weather_days(land.weather_replies()))
+
+
+def pickup_borough_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows per pickup day and borough over 2023-01 to 2023-03, as the view reads after
+    the March append."""
+    land, trips = _all_trips(spark, folder)
+    enriched = enrich.enrich_trips(trips, ingest.zone_lookup(land.zone_lookup()),
+                                   ingest.weather_days(land.weather_replies(), list(ALL_MONTHS)))
+    return reports.pickup_borough_daily_trips(enriched)
+
+
+def trip_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing.under(spark, folder)
+    months = reports.month_columns_csv(land.trip_csv_lines(), CSV_MONTHS[0]).unionByName(
+        reports.month_columns_parquet(land.trip_records()))
+    return reports.schema_changes(months)
+
+
+def validate_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.validate_weather_replies(Landing.under(spark, folder).weather_replies())
+
+
+def index_trip_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.index_csv_rows(Landing.under(spark, folder).trip_csv_lines())
+
+
+def preview_trip_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.preview_csv_rows(Landing.under(spark, folder).trip_csv_lines())
+
+
+# ----------------------------------------------------------------------------------------------
+# Raw layer
+
+
+def archive_trip_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "archive_trip_csv_files")
+    return pipelines.archive_csv_month(land, lake)
+
+
+def archive_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "archive_weather_replies")
+    return pipelines.archive_replies(land, lake)
+
+
+def reprocess_from_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "reprocess_from_raw_archive")
+    pipelines.archive_csv_month(land, lake)
+    return align_trip_columns(raw.reprocess_csv_month(lake, land, CSV_MONTHS[0]))
+
+
+def load_raw_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "load_raw_trip_csv")
+    return raw.load_raw_trips(land, lake)
+
+
+def load_raw_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "load_raw_zone_csv")
+    return raw.load_raw_zones(land, lake)
+
+
+def curated_trips(spark: SparkSession, folder: str) -> DataFrame:
+    land, lake = _setup(spark, folder, "curated_trips")
+    return raw.curated_trips(land, lake)
+
+
+def run_sql_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tables, then run the curated-trips SQL file as a plain table materialization."""
+    land, lake = _setup(spark, folder, "run_sql_transform")
+    raw.load_raw_trips(land, lake)
+    raw.load_raw_zones(land, lake)
+    return raw.run_transform(lake, raw.CURATED_TRIPS_SPARK_SQL, "transform_result", partitioned=False)

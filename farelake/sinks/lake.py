@@ -64,14 +64,17 @@ def read_file_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_from_files(files: DataFrame, name_col: str = "name", content_col: str = "content") -> DataFrame:
-    """Split archived file bytes back into ``file_name, line_no, line`` rows (1-based line numbers)."""
+    """Split archived file bytes back into ``file_name, line_no, line`` rows (1-based line numbers).
+
+    Each file is decoded and split once; the final line feed ends the last line rather than
+    starting an empty one, and an empty file has no lines.
+    """
     text = F.decode(F.col(content_col), "UTF-8")
-    exploded = files.select(F.col(name_col).alias("file_name"),
-                            F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-                            F.size(F.split(text, "\n", -1)).alias("_n"))
-    # The final line feed leaves one empty element after the last line.
-    return exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    body = F.regexp_replace(text, "\\n\\z", "")
+    lines = F.when(F.octet_length(F.col(content_col)) == 0, F.array().cast("array<string>")) \
+        .otherwise(F.split(body, "\\n", -1))
+    exploded = files.select(F.col(name_col).alias("file_name"), F.posexplode(lines).alias("_pos", "line"))
+    return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def verify_archive(files: DataFrame) -> None:

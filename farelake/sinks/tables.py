@@ -193,6 +193,25 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*[f.name for f in _data_columns(spark, table)])
 
 
+def read_window(spark: SparkSession, table: str, start, end) -> DataFrame:
+    """Rows of a day-partitioned table with ``start <= ts < end``, reading only the days touched.
+
+    The day predicate goes on the partition column, so Spark lists and scans only those
+    directories; the exact bound on the timestamp is then pushed into the Parquet scan.
+    """
+    from farelake.operators.filters import day_bounds, in_window
+
+    ts_col, day_col, _ = table_layout(spark, table)
+    first, last = day_bounds(start, end)
+    return read_table_where(spark, table, F.col(day_col).between(F.lit(first), F.lit(last))
+                            & in_window(ts_col, start, end))
+
+
+def read_table_where(spark: SparkSession, table: str, condition) -> DataFrame:
+    columns = [f.name for f in _data_columns(spark, table)]
+    return spark.table(table).where(condition).select(*columns)
+
+
 def create_view(spark: SparkSession, ddl: str) -> None:
     spark.sql(ddl)
 
