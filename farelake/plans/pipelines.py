@@ -183,3 +183,25 @@ def materialize_enriched(lake: Lake) -> DataFrame:
 def append_weather_strict(lake: Lake, batch: DataFrame) -> DataFrame:
     tables.append_strict(batch, lake.table(WEATHER))
     return lake.spark.table(lake.table(WEATHER))
+
+
+def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options) -> DataFrame:
+    """Fetch published files in parallel and keep them byte for byte under ``raw/<dataset>``.
+
+    The fetch runs once, inside the archive write; everything downstream reads the archive.
+    """
+    from farelake.sources.remote import fetch_urls
+
+    fetched = fetch_urls(urls, **fetch_options)
+    files = fetched.select(F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("name"),
+                           *[c.alias(n) for n, c in lake_io.checksum_columns(F.col("content")).items()],
+                           "content")
+    return lake_io.write_file_archive(files, lake.raw(dataset))
+
+
+def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> DataFrame:
+    """Call the weather API once per request window and keep every reply in the raw archive."""
+    from farelake.sources.remote import fetch_weather_replies
+
+    return lake_io.write_reply_archive(lake_io.replies_archive(fetch_weather_replies(requests, **fetch_options)),
+                                       lake.raw("weather_replies"))
