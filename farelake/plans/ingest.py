@@ -16,7 +16,7 @@ from farelake import specs
 from farelake.functions.conform import conform_trips, replace_tokens_with_null
 from farelake.functions.weather import counted_replies, flatten_daily
 from farelake.operators.filters import filter_time_window, month_window
-from farelake.sources.csv_lines import cast_fields, parse_csv_lines
+from farelake.sources.csv_lines import cast_fields, evaluate_once, parse_csv_lines
 
 TRIP_CSV_FIELDS: tuple[str, ...] = tuple(specs.TRIP_CSV_DECLARED)
 
@@ -25,7 +25,7 @@ def parse_trip_csv(lines: DataFrame, types=None, keep: Sequence[str] = ()) -> Da
     """Typed trip rows from CSV lines, matched by header name, values as delivered (no fill)."""
     types = types or {n: specs.TRIP_LANDING_TYPES[n] for n in TRIP_CSV_FIELDS}
     text = parse_csv_lines(lines, list(types), keep=keep)
-    return cast_fields(text, types)
+    return evaluate_once(cast_fields(text, types), keep=keep)
 
 
 def csv_trip_month(lines: DataFrame, month: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -123,6 +123,18 @@ def text_to_type(text: Column, dtype: T.DataType) -> Column:
     return text.cast(dtype)
 
 
+def evaluate_once(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Evaluate each row's parsed columns once.
+
+    Catalyst pushes a later filter below the projection that parses a line, rewriting the filter
+    in terms of the parse itself; a window on one parsed column then splits and converts every
+    line again for each reference. Rows produced by a generator are a barrier to that pushdown, so
+    the parse runs once and later filters read its result.
+    """
+    cols = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
+
+
 def cast_fields(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     """Cast the named text columns to their types; other columns pass through."""
     return df.withColumns({n: text_to_type(F.col(n), t) for n, t in types.items() if n in df.columns})
