@@ -36,7 +36,7 @@ TRIPS, ZONES, WEATHER, VIEW, ENRICHED = "trips", "zones", "weather", "trips_enri
 
 def archive_csv_month(land: Landing, lake: Lake) -> DataFrame:
     """Keep each delivered trip CSV file byte for byte under ``raw/trip_csv_files``."""
-    return lake_io.write_file_archive(lake_io.files_from_lines(land.trip_csv_lines()), lake.raw("trip_csv_files"))
+    return lake_io.archive_lines(land.trip_csv_lines(), lake.raw("trip_csv_files"))
 
 
 def archive_parquet_month(land: Landing, lake: Lake, month: str) -> None:
@@ -188,15 +188,17 @@ def append_weather_strict(lake: Lake, batch: DataFrame) -> DataFrame:
 def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options) -> DataFrame:
     """Fetch published files in parallel and keep them byte for byte under ``raw/<dataset>``.
 
-    The fetch runs once, inside the archive write; everything downstream reads the archive.
+    ``urls`` has a ``url`` column and optionally a ``name`` to archive each file under (by
+    default the last segment of its address). The fetch runs once, inside the archive write;
+    everything downstream reads the archive.
     """
     from farelake.sources.remote import fetch_urls
 
-    fetched = fetch_urls(urls, **fetch_options)
-    files = fetched.select(F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("name"),
-                           *[c.alias(n) for n, c in lake_io.checksum_columns(F.col("content")).items()],
-                           "content")
-    return lake_io.write_file_archive(files, lake.raw(dataset))
+    if "name" not in urls.columns:
+        urls = urls.withColumn("name", F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1))
+    fetched = fetch_urls(urls, **fetch_options).join(urls.select("url", "name"), "url")
+    files = fetched.select("name", "content")
+    return lake_io.write_file_archive(lake_io.chunks_from_files(files), urls.select("name"), lake.raw(dataset))
 
 
 def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> DataFrame:

@@ -75,9 +75,10 @@ def reprocess_csv_month(lake: Lake, land: Landing, month: str) -> DataFrame:
     Every archived file's checksum is verified first; any mismatch stops the job before anything
     is parsed or written.
     """
-    archive = lake_io.read_file_archive(lake.spark, lake.raw("trip_csv_files"))
-    lake_io.verify_archive(archive)
-    return pipelines.process_csv_month(land, lake, month, lines=lake_io.lines_from_files(archive))
+    path = lake.raw("trip_csv_files")
+    lake_io.verify_archive(lake.spark, path)
+    lines = lake_io.lines_from_chunks(lake_io.read_chunks(lake.spark, path))
+    return pipelines.process_csv_month(land, lake, month, lines=lines)
 
 
 # The raw loads and the curated table in plain SQL (DuckDB dialect) over the landing tables.

@@ -4,25 +4,20 @@
 ``raw/`` keeps deliveries byte for byte, one archive row per file or reply with its length and
 SHA-256, so any processed output can be rebuilt from the archive alone.
 
-Archive rows are stored one partition directory per key (file name or fetch id) and written with
-dynamic partition overwrite: archiving a key again replaces its row, other keys stay untouched,
-and a rerun after a failure converges to the same state.
+Archives are stored one partition directory per key (file name or fetch id) and written with
+dynamic partition overwrite: archiving a key again replaces it, other keys stay untouched, and a
+rerun after a failure converges to the same state. Files are kept as bounded chunks plus a
+manifest of length and SHA-256, so no task ever has to hold a whole delivered file.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FILE_ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("length", T.LongType()),
-    T.StructField("sha256", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-    T.StructField("name", T.StringType()),
-])
-
-
 def write_processed(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``df`` and return it read back."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
@@ -33,53 +28,136 @@ def checksum_columns(content: Column) -> dict[str, Column]:
     return {"length": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
 
 
-def files_from_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
-                     line_col: str = "line") -> DataFrame:
-    """Rebuild each file's bytes from its lines: lines in line-number order, each followed by one
-    line feed, UTF-8 encoded. One row per file: ``name, length, sha256, content``.
+# A file's bytes are archived in chunks of this many lines, so no task ever holds a whole file.
+CHUNK_LINES = 50_000
 
-    A file's bytes live in one cell (as with Spark's ``binaryFile`` source), so a single file is
-    bounded by the 2 GB cell limit; files are otherwise spread over tasks by name.
-    """
-    grouped = lines.groupBy(F.col(file_col).alias("name")).agg(
+CHUNK_SCHEMA = T.StructType([
+    T.StructField("chunk", T.LongType()),
+    T.StructField("first_line", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("name", T.StringType()),
+])
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("length", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+    T.StructField("chunks", T.LongType()),
+    T.StructField("name", T.StringType()),
+])
+
+
+def chunks_from_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
+                      line_col: str = "line", chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """A file's bytes as ordered chunks: its lines in line-number order, each followed by one
+    line feed, UTF-8 encoded. Chunk *k* holds line numbers ``k * chunk_lines + 1`` onwards, so a
+    group never exceeds ``chunk_lines`` lines however large the file."""
+    chunk = F.floor((F.col(line_no_col) - 1) / chunk_lines).cast("bigint")
+    grouped = lines.groupBy(F.col(file_col).alias("name"), chunk.alias("chunk")).agg(
+        F.min(line_no_col).alias("first_line"),
         F.array_sort(F.collect_list(F.struct(F.col(line_no_col).alias("n"), F.col(line_col).alias("l"))))
         .alias("_lines"))
     text = F.concat(F.array_join(F.transform("_lines", lambda x: x["l"]), "\n"), F.lit("\n"))
-    content = F.encode(text, "UTF-8")
-    return grouped.select("name", content.alias("content")).select(
-        "name", *[c.alias(n) for n, c in checksum_columns(F.col("content")).items()], "content")
+    return grouped.select("chunk", "first_line", F.encode(text, "UTF-8").alias("content"), "name")
+
 
+def chunks_from_files(files: DataFrame, name_col: str = "name", content_col: str = "content") -> DataFrame:
+    """Whole files (one binary cell each, e.g. fetched bodies) as single-chunk archive rows."""
+    return files.select(F.lit(0).cast("bigint").alias("chunk"), F.lit(1).cast("bigint").alias("first_line"),
+                        F.col(content_col).alias("content"), F.col(name_col).alias("name"))
 
-def write_file_archive(files: DataFrame, path: str) -> DataFrame:
-    """Store ``name, length, sha256, content`` rows, replacing only the names being archived."""
-    (files.select("length", "sha256", "content", "name")
-     .repartition("name")
+
+def _digest_partition(rows):
+    current, digest, length, chunks = None, None, 0, 0
+    for row in rows:
+        if row["name"] != current:
+            if current is not None:
+                yield length, digest.hexdigest(), chunks, current
+            current, digest, length, chunks = row["name"], hashlib.sha256(), 0, 0
+        body = bytes(row["content"] or b"")
+        digest.update(body)
+        length += len(body)
+        chunks += 1
+    if current is not None:
+        yield length, digest.hexdigest(), chunks, current
+
+
+def file_checksums(chunks: DataFrame) -> DataFrame:
+    """``length, sha256, chunks, name`` per file, hashing each file's chunks in order.
+
+    SHA-256 is sequential, so one task streams through each file; it holds one chunk at a time,
+    and files are spread over tasks by name.
+    """
+    ordered = (chunks.select("name", "chunk", "content").repartition("name")
+               .sortWithinPartitions("name", "chunk"))
+    return chunks.sparkSession.createDataFrame(ordered.rdd.mapPartitions(_digest_partition), MANIFEST_SCHEMA)
+
+
+def write_file_archive(chunks: DataFrame, names: DataFrame, path: str) -> DataFrame:
+    """Archive files given as chunks, replacing only the files named in ``names``.
+
+    Chunks go to ``<path>/chunks`` and a manifest (length, SHA-256) to ``<path>/files``, both one
+    directory per file name with dynamic partition overwrite. The manifest is hashed from the
+    chunks as written, so it always describes the stored bytes; a rerun after a stop rewrites both.
+    """
+    spark = chunks.sparkSession
+    (chunks.select("chunk", "first_line", "content", "name").repartition("name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("name").parquet(path))
-    return read_file_archive(files.sparkSession, path)
+     .partitionBy("name").parquet(f"{path}/chunks"))
+    written = read_chunks(spark, path).join(F.broadcast(names.select("name").distinct()), "name", "left_semi")
+    (file_checksums(written).repartition("name")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("name").parquet(f"{path}/files"))
+    return read_file_archive(spark, path)
 
 
-def read_file_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FILE_ARCHIVE_SCHEMA).parquet(path).select("name", "length", "sha256", "content")
+def archive_lines(lines: DataFrame, path: str, file_col: str = "file_name") -> DataFrame:
+    """Archive files delivered as lines byte for byte; see :func:`write_file_archive`."""
+    names = lines.select(F.col(file_col).alias("name")).distinct()
+    return write_file_archive(chunks_from_lines(lines, file_col=file_col), names, path)
+
+
+def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CHUNK_SCHEMA).parquet(f"{path}/chunks")
+
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/files")
 
-def lines_from_files(files: DataFrame, name_col: str = "name", content_col: str = "content") -> DataFrame:
-    """Split archived file bytes back into ``file_name, line_no, line`` rows (1-based line numbers).
 
-    Each file is decoded and split once; the final line feed ends the last line rather than
-    starting an empty one, and an empty file has no lines.
+def read_file_archive(spark: SparkSession, path: str) -> DataFrame:
+    """One row per archived file: ``name, length, sha256, content``.
+
+    ``content`` joins a file's chunks into one binary cell, so a single file read this way is
+    bounded by Spark's 2 GB cell limit; processing reads the chunks instead.
     """
-    text = F.decode(F.col(content_col), "UTF-8")
+    chunks = read_chunks(spark, path)
+    whole = chunks.groupBy("name").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", "content"))).alias("_c"))
+    joined = F.reduce(F.transform("_c", lambda c: c["content"]), F.lit(b"").cast("binary"),
+                      lambda acc, x: F.concat(acc, x))
+    return (read_manifest(spark, path).join(whole, "name")
+            .select("name", "length", "sha256", joined.alias("content")))
+
+
+def lines_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Archived chunks back into ``file_name, line_no, line`` rows; each chunk is split once and
+    the line feed ending a chunk does not start an empty line."""
+    text = F.decode(F.col("content"), "UTF-8")
     body = F.regexp_replace(text, "\\n\\z", "")
-    lines = F.when(F.octet_length(F.col(content_col)) == 0, F.array().cast("array<string>")) \
+    lines = F.when(F.octet_length("content") == 0, F.array().cast("array<string>")) \
         .otherwise(F.split(body, "\\n", -1))
-    exploded = files.select(F.col(name_col).alias("file_name"), F.posexplode(lines).alias("_pos", "line"))
-    return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def verify_archive(files: DataFrame) -> None:
-    """Raise unless every archived content hashes to its stored SHA-256 (checked before parsing)."""
-    bad = files.where(F.sha2(F.col("content"), 256) != F.col("sha256")).select("name").limit(5).collect()
+    exploded = chunks.select(F.col("name").alias("file_name"), "first_line",
+                             F.posexplode(lines).alias("_pos", "line"))
+    return exploded.select("file_name", (F.col("first_line") + F.col("_pos")).cast("bigint").alias("line_no"), "line")
+
+
+def verify_archive(spark: SparkSession, path: str) -> None:
+    """Raise unless every archived file's chunks hash to its stored length and SHA-256."""
+    fresh = file_checksums(read_chunks(spark, path)).select(
+        "name", F.col("length").alias("_len"), F.col("sha256").alias("_sha"))
+    stored = read_manifest(spark, path)
+    bad = (stored.join(fresh, "name", "full_outer")
+           .where(~F.coalesce((F.col("length") == F.col("_len")) & (F.col("sha256") == F.col("_sha")), F.lit(False)))
+           .select("name").limit(5).collect())
     if bad:
         raise ValueError(f"archived files fail their checksum: {[r['name'] for r in bad]}")
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,29 +57,39 @@ def test_row_index_is_gap_free_in_order_whatever_the_partitioning(spark, partiti
     assert [(r.file_name, r.line_no) for r in sorted(indexed, key=lambda r: r["index"])] == brute
 
 
-def test_archive_round_trip_is_exact(spark):
+def _line_rows(spark, files):
+    return spark.createDataFrame([(n, i + 1, line) for n, ls in files.items() for i, line in enumerate(ls)],
+                                 "file_name string, line_no bigint, line string")
+
+
+def test_archive_round_trip_is_exact_across_chunks(spark, scratch_dir):
     # Made-up lines, including an empty line, a non-ASCII one and a trailing blank.
-    files = {"a.csv": ["h1,h2", "1,x", "", "2,Zürich "], "b.csv": ["h"]}
-    lines = spark.createDataFrame([(n, i + 1, line) for n, ls in files.items() for i, line in enumerate(ls)],
-                                  "file_name string, line_no bigint, line string")
-    archived = {r.name: r for r in lake_io.files_from_lines(lines).collect()}
+    files = {"a.csv": ["h1,h2", "1,x", "", "2,Zürich ", "3,y"], "b.csv": ["h"]}
+    lines = _line_rows(spark, files)
+    chunks = lake_io.chunks_from_lines(lines, chunk_lines=2)
+    assert chunks.where("name = 'a.csv'").count() == 3
     expected = {n: ("\n".join(ls) + "\n").encode() for n, ls in files.items()}
+    sums = {r.name: r for r in lake_io.file_checksums(chunks).collect()}
     for name, content in expected.items():
-        assert bytes(archived[name].content) == content
-        assert archived[name].length == len(content)
-    back = lake_io.lines_from_files(lake_io.files_from_lines(lines))
+        assert sums[name].length == len(content)
+        assert sums[name].sha256 == hashlib.sha256(content).hexdigest()
+    back = lake_io.lines_from_chunks(chunks)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in lines.collect())
+    path = scratch_dir + "/archive"
+    lake_io.write_file_archive(chunks, lines.select(F.col("file_name").alias("name")), path)
+    whole = {r.name: bytes(r.content) for r in lake_io.read_file_archive(spark, path).collect()}
+    assert whole == expected
 
 
 def test_archive_replaces_per_name_and_checksums_are_verified(spark, scratch_dir):
     path = scratch_dir + "/archive"
-    lines = spark.createDataFrame([("a.csv", 1, "x"), ("b.csv", 1, "y")], "file_name string, line_no bigint, line string")
-    lake_io.write_file_archive(lake_io.files_from_lines(lines), path)
-    again = spark.createDataFrame([("a.csv", 1, "z")], "file_name string, line_no bigint, line string")
-    archive = lake_io.write_file_archive(lake_io.files_from_lines(again), path)
+    lake_io.archive_lines(_line_rows(spark, {"a.csv": ["x"], "b.csv": ["y"]}), path)
+    archive = lake_io.archive_lines(_line_rows(spark, {"a.csv": ["z"]}), path)
     got = {r.name: bytes(r.content) for r in archive.collect()}
     assert got == {"a.csv": b"z\n", "b.csv": b"y\n"}
-    lake_io.verify_archive(archive)
-    tampered = archive.withColumn("content", F.when(F.col("name") == "b.csv", F.lit(b"q\n")).otherwise(F.col("content")))
+    lake_io.verify_archive(spark, path)
+    # Replace b's stored bytes behind the manifest's back.
+    (lake_io.chunks_from_lines(_line_rows(spark, {"b.csv": ["q"]})).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("name").parquet(path + "/chunks"))
     with pytest.raises(ValueError, match="b.csv"):
-        lake_io.verify_archive(tampered)
+        lake_io.verify_archive(spark, path)
