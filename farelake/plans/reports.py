@@ -191,6 +191,34 @@ def preview_csv_rows(lines: DataFrame, rows: int = 100) -> DataFrame:
     return cast_fields(text, specs.TRIP_CSV_DECLARED)
 
 
+# A trip longer than this many miles is counted as an implausible distance.
+LONG_TRIP_MILES = 100.0
+
+
+def trip_anomaly_counts(trips: DataFrame, long_trip_miles: float = LONG_TRIP_MILES) -> DataFrame:
+    """Per pickup month: trips, and those whose dropoff precedes the pickup, that last over a day,
+    with zero distance, with a distance over ``long_trip_miles``, or with a negative total (refunds).
+    One grouped pass with map-side partial aggregation."""
+    pickup, dropoff = F.col(specs.PICKUP), F.col(specs.DROPOFF)
+    return trips.groupBy(_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(dropoff < pickup, 1)).alias("dropoff_before_pickup"),
+        F.count(F.when(dropoff > pickup + F.expr("INTERVAL 1 DAY"), 1)).alias("over_one_day"),
+        F.count(F.when(F.col("trip_distance") == 0, 1)).alias("zero_distance"),
+        F.count(F.when(F.col("trip_distance") > long_trip_miles, 1)).alias("long_distance"),
+        F.count(F.when(F.col("total_amount") < 0, 1)).alias("negative_total"))
+
+
+def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
+    """Trip rows that occur more than once (every column equal, nulls equal), with their count.
+
+    A grouping on all columns: partial aggregation folds copies before the shuffle, so even a row
+    repeated many times moves as one row per task.
+    """
+    return (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 def stage_counts_columns() -> Sequence[str]:
     return (specs.DELIVERY_MONTH, "rows_read", "rows_kept")
 
@@ -322,3 +350,18 @@ PICKUP_BOROUGH_DAILY_TRIPS_SQL = (
     "SELECT CAST(tpep_pickup_datetime AS DATE) AS day, pickup_borough, count(*) AS enriched_rows "
     "FROM enriched GROUP BY 1, 2"
 )
+
+TRIP_ANOMALY_COUNTS_SQL = (
+    "WITH " + ingest.sql_trips_cte(_ALL) + "\n"
+    "SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS month, count(*) AS trips, "
+    "count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup, "
+    "count(*) FILTER (WHERE tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 1 DAY) AS over_one_day, "
+    "count(*) FILTER (WHERE trip_distance = 0) AS zero_distance, "
+    f"count(*) FILTER (WHERE trip_distance > {LONG_TRIP_MILES}) AS long_distance, "
+    "count(*) FILTER (WHERE total_amount < 0) AS negative_total FROM trips GROUP BY 1"
+)
+
+DUPLICATE_TRIP_ROWS_SQL = (
+    "WITH " + ingest.sql_trips_cte(_ALL) + "\n"
+    "SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING count(*) > 1"
+)

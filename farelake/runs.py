@@ -215,6 +215,18 @@ def pickup_borough_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pickup_borough_daily_trips(enriched)
 
 
+def trip_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Implausible trips per pickup month over 2023-01 to 2023-03, for data-quality audits."""
+    _, trips = _all_trips(spark, folder)
+    return reports.trip_anomaly_counts(trips)
+
+
+def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded trip rows (2023-01 to 2023-03) that occur more than once, with their copies."""
+    _, trips = _all_trips(spark, folder)
+    return reports.duplicate_trip_rows(trips)
+
+
 def trip_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing.under(spark, folder)
     months = reports.month_columns_csv(land.trip_csv_lines(), CSV_MONTHS[0]).unionByName(

@@ -35,6 +35,8 @@ JOBS = {
     "daily_trips_with_weather": (runs.daily_trips_with_weather, reports.DAILY_TRIPS_WITH_WEATHER_SQL),
     "pickup_borough_daily_trips": (runs.pickup_borough_daily_trips, reports.PICKUP_BOROUGH_DAILY_TRIPS_SQL),
     "trip_schema_changes": (runs.trip_schema_changes, reports.TRIP_SCHEMA_CHANGES_SQL),
+    "trip_anomaly_counts": (runs.trip_anomaly_counts, reports.TRIP_ANOMALY_COUNTS_SQL),
+    "duplicate_trip_rows": (runs.duplicate_trip_rows, reports.DUPLICATE_TRIP_ROWS_SQL),
     "validate_weather_replies": (runs.validate_weather_replies, reports.VALIDATE_WEATHER_REPLIES_SQL),
     "index_trip_csv_rows": (runs.index_trip_csv_rows, reports.INDEX_TRIP_CSV_ROWS_SQL),
     "preview_trip_csv_rows": (runs.preview_trip_csv_rows, reports.PREVIEW_TRIP_CSV_ROWS_SQL),
@@ -55,7 +57,8 @@ def test_job_matches_sql(spark, sf01, name):
 
 
 ODD_JOBS = ("trips_enriched", "full_refresh", "curated_trips", "stage_row_counts", "enrichment_gaps",
-            "late_and_outlier_trips", "validate_weather_replies", "duplicate_zone_ids", "index_trip_csv_rows")
+            "late_and_outlier_trips", "validate_weather_replies", "duplicate_zone_ids", "index_trip_csv_rows",
+            "duplicate_trip_rows", "trip_anomaly_counts")
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
