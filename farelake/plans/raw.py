@@ -16,6 +16,7 @@ from farelake.lake import Lake
 from farelake.plans import ingest, pipelines
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
+from farelake.sources import files
 from farelake.sources.csv_lines import cast_fields, infer_field_types, parse_csv_lines
 from farelake.sources.landing import Landing
 
@@ -48,6 +49,19 @@ def load_raw_zones(land: Landing, lake: Lake) -> DataFrame:
     return lake.spark.table(lake.table(RAW_ZONES))
 
 
+def load_csv_table(spark, paths, lake: Lake, table: str, na_tokens=None, overrides=None) -> DataFrame:
+    """Replace a table with CSV files' rows, types detected (optionally pinned, tokens as null)."""
+    df = files.read_csv_inferred(spark, paths, overrides=overrides, na_tokens=na_tokens)
+    tables.write_table(df, lake.table(table), lake.table_path(table))
+    return spark.table(lake.table(table))
+
+
+def load_parquet_table(spark, paths, lake: Lake, table: str) -> DataFrame:
+    """Replace a table's rows and schema with Parquet files' contents."""
+    tables.write_table(files.read_parquet(spark, paths), lake.table(table), lake.table_path(table))
+    return spark.table(lake.table(table))
+
+
 def run_transform(lake: Lake, sql_text: str, target: str, partitioned: bool = True,
                   keys=CURATED_KEYS) -> DataFrame:
     """Run a one-statement SQL transform over the raw tables and materialize its result."""

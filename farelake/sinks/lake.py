@@ -115,6 +115,18 @@ def archive_lines(lines: DataFrame, path: str, file_col: str = "file_name") -> D
     return write_file_archive(chunks_from_lines(lines, file_col=file_col), names, path)
 
 
+def archive_stored_files(spark: SparkSession, source: str, path: str, glob: str | None = None) -> DataFrame:
+    """Archive files already in storage byte for byte (Spark's ``binaryFile`` source), named by
+    their file name. Each file is read into one cell, so a single file is bounded by 2 GB."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    stored = reader.load(source).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), "content")
+    names = spark.read.format("binaryFile").option("pathGlobFilter", glob or "*").load(source).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
+    return write_file_archive(chunks_from_files(stored), names, path)
+
+
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHUNK_SCHEMA).parquet(f"{path}/chunks")
 
