@@ -209,13 +209,23 @@ def trip_anomaly_counts(trips: DataFrame, long_trip_miles: float = LONG_TRIP_MIL
         F.count(F.when(F.col("total_amount") < 0, 1)).alias("negative_total"))
 
 
+# Candidate duplicate hashes up to this many are broadcast to pick out the candidate rows.
+MAX_DUPLICATE_HASHES = 20_000_000
+
+
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip rows that occur more than once (every column equal, nulls equal), with their count.
 
-    A grouping on all columns: partial aggregation folds copies before the shuffle, so even a row
-    repeated many times moves as one row per task.
+    Two passes keep the shuffle small: first only a 64-bit hash of each row is counted (partial
+    aggregation folds copies before the shuffle), which finds the few hashes seen more than once;
+    then only rows with such a hash are grouped exactly on all columns, so hash collisions cannot
+    produce false duplicates. Full rows of the unique majority never cross the network.
     """
-    return (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    cols = trips.columns
+    hashed = trips.withColumn("_h", F.xxhash64(*cols))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(bounded_broadcast(repeated, MAX_DUPLICATE_HASHES), "_h", "left_semi")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
