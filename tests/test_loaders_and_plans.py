@@ -73,3 +73,19 @@ def test_weather_windows_are_fetched_archived_and_flattened(spark, scratch_dir):
     days = ingest.weather_days(replies)
     assert days.count() == 6
     assert days.where(F.col("temp_max").isNull()).count() == 2
+
+
+def test_scale_settings_apply(spark):
+    from farelake import session
+
+    before = {k: spark.conf.get(k, None) for k in session.scale_settings()}
+    try:
+        session.apply(spark)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "256m"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
