@@ -13,23 +13,32 @@ manifest of length and SHA-256, so no task ever has to hold a whole delivered fi
 from __future__ import annotations
 
 import hashlib
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.operators.joins import bounded_broadcast
+
 def write_processed(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``df`` and return it read back."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
+# Functions here run inside Python tasks; ship their code with the task so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def checksum_columns(content: Column) -> dict[str, Column]:
     return {"length": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
 
 
-# A file's bytes are archived in chunks of this many lines, so no task ever holds a whole file.
-CHUNK_LINES = 50_000
+# A file's bytes are archived in chunks of at most this many lines (tens of MB for trip lines), so
+# no task ever holds a whole large file.
+CHUNK_LINES = 250_000
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("chunk", T.LongType()),
@@ -81,14 +90,25 @@ def _digest_partition(rows):
 
 
 def file_checksums(chunks: DataFrame) -> DataFrame:
-    """``length, sha256, chunks, name`` per file, hashing each file's chunks in order.
+    """``length, sha256, chunks, name`` per file.
 
-    SHA-256 is sequential, so one task streams through each file; it holds one chunk at a time,
-    and files are spread over tasks by name.
+    A file stored as one chunk is hashed by Spark's built-in ``sha2``. SHA-256 is sequential, so a
+    file of several chunks is streamed in chunk order through one hasher in a Python task that
+    holds one chunk at a time; files are spread over tasks by name. Only the chunk numbers are read
+    to tell the two apart.
     """
-    ordered = (chunks.select("name", "chunk", "content").repartition("name")
-               .sortWithinPartitions("name", "chunk"))
-    return chunks.sparkSession.createDataFrame(ordered.rdd.mapPartitions(_digest_partition), MANIFEST_SCHEMA)
+    spark = chunks.sparkSession
+    per_file = bounded_broadcast(chunks.groupBy("name").agg(F.count(F.lit(1)).alias("_n")))
+    single = (chunks.join(per_file.where(F.col("_n") == 1), "name", "left_semi")
+              .select(F.octet_length("content").cast("bigint").alias("length"),
+                      F.sha2(F.col("content"), 256).alias("sha256"), F.lit(1).cast("bigint").alias("chunks"),
+                      "name"))
+    if per_file.where(F.col("_n") > 1).limit(1).count() == 0:
+        return single
+    several = chunks.join(per_file.where(F.col("_n") > 1), "name", "left_semi")
+    ordered = several.select("name", "chunk", "content").repartition("name").sortWithinPartitions("name", "chunk")
+    streamed = spark.createDataFrame(ordered.rdd.mapPartitions(_digest_partition), MANIFEST_SCHEMA)
+    return single.unionByName(streamed)
 
 
 def write_file_archive(chunks: DataFrame, names: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ date range (``sequence`` of month starts, ``last_day`` as the inclusive end).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -19,6 +20,7 @@ import urllib.request
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,10 @@ WEATHER_LONGITUDE = -74.0060
 WEATHER_TIMEZONE = "America/New_York"
 WEATHER_METRICS: tuple[str, ...] = tuple(m for m, _ in specs.WEATHER_VALUE_MEMBERS)
 
+# Functions here run inside Python tasks; ship their code with the task so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fetch_one(url: str, timeout: float, retries: int, backoff: float, fail_on_error: bool) -> tuple[int, bytes]:
     last: Exception | None = None
