@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from farelake import specs
 from farelake.operators.index import add_row_index
+from farelake.plans import ingest
 from farelake.sinks import jdbc
 from farelake.sources.csv_lines import cast_fields, parse_csv_lines
 
@@ -29,3 +30,11 @@ def csv_to_database(lines: DataFrame, url: str, table: str, properties: dict[str
     jdbc.create_empty_table(rows, url, table, properties)
     jdbc.append_batches(rows, url, table, properties, batch_size=batch_size, writers=writers)
     return jdbc.read_table(lines.sparkSession, url, table, properties)
+
+
+# The rows the database table receives, in plain SQL (DuckDB dialect) over the landing tables.
+INDEXED_TRIP_ROWS_SQL = (
+    "WITH " + ingest.sql_csv_typed_cte("typed", specs.TRIP_CSV_DECLARED) + "\n"
+    "SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS index, "
+    + ", ".join(specs.TRIP_CSV_DECLARED) + " FROM typed"
+)

@@ -7,8 +7,6 @@ never shuffled and no report moves more than a few rows per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,9 +227,6 @@ def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def stage_counts_columns() -> Sequence[str]:
-    return (specs.DELIVERY_MONTH, "rows_read", "rows_kept")
-
 
 # ---------------------------------------------------------------------------------------------
 # The reports in plain SQL (DuckDB dialect) over the landing tables, as independent statements of

@@ -89,3 +89,14 @@ def test_scale_settings_apply(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_database_rows_are_typed_and_indexed(spark, sf01):
+    from farelake.plans import database
+    from farelake.sources.landing import Landing
+    from oracle import assert_same_rows
+
+    rows = database.indexed_trip_rows(Landing.under(spark, sf01).trip_csv_lines())
+    assert rows.columns[0] == "index"
+    assert dict(rows.dtypes)["RatecodeID"] == "bigint" and dict(rows.dtypes)["passenger_count"] == "bigint"
+    assert_same_rows(rows, sf01, database.INDEXED_TRIP_ROWS_SQL)
