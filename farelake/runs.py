@@ -12,10 +12,8 @@ a full refresh loads 2023-01 and 2023-02 and the incremental append adds 2023-03
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from farelake import specs
 from farelake.functions.conform import align_trip_columns
 from farelake.lake import Lake
 from farelake.plans import enrich, ingest, pipelines, raw, reports
