@@ -58,11 +58,13 @@ def ingest_csv_trip_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_parquet_trip_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Conform and window the February Parquet delivery into processed Parquet; rows read back."""
     land, lake = _setup(spark, folder, "ingest_parquet_trip_month")
     return align_trip_columns(pipelines.process_parquet_month(land, lake, "2023-02"))
 
 
 def ingest_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert the zone lookup to processed Parquet, reading missing-value tokens as null."""
     land, lake = _setup(spark, folder, "ingest_zone_lookup")
     return pipelines.process_zones(land, lake)
 
@@ -75,17 +77,22 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild raw and processed layers, tables and the enriched view from 2023-01 and 2023-02;
+    returns the view. Safe to repeat."""
     land, lake = _setup(spark, folder, "full_refresh")
     return pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
 
 
 def incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh, then append 2023-03 trips (adding columns) and weather (strict); returns the
+    view, which now shows March. Not repeat-safe by design."""
     land, lake = _setup(spark, folder, "incremental_append")
     pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
     return pipelines.incremental_append(land, lake, APPEND_MONTH)
 
 
 def incremental_append_replace_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh, then replace 2023-03 twice; returns the view, equal to one plain append."""
     land, lake = _setup(spark, folder, "incremental_append_replace_period")
     pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
     pipelines.append_replace_period(land, lake, APPEND_MONTH)
@@ -93,6 +100,7 @@ def incremental_append_replace_period(spark: SparkSession, folder: str) -> DataF
 
 
 def load_trip_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Load 2023-01 to 2023-03 into the day-partitioned, clustered trips table; returns its rows."""
     land, lake = _setup(spark, folder, "load_trip_periods")
     periods = [pipelines.process_month(land, lake, m, CSV_MONTHS) for m in ALL_MONTHS]
     return pipelines.load_trip_periods(lake, periods)
@@ -112,12 +120,14 @@ def publish_enriched_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh, then store the enriched view as a day-partitioned table; returns its rows."""
     land, lake = _setup(spark, folder, "materialize_trips_enriched")
     pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
     return pipelines.materialize_enriched(lake)
 
 
 def append_weather_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather table of 2023-01 and 2023-02, then a strict append of 2023-03; returns the table."""
     land, lake = _setup(spark, folder, "append_weather_strict")
     pipelines.replace_dimension(lake, pipelines.WEATHER, pipelines.process_weather(land, lake, REFRESH_MONTHS))
     batch = pipelines.process_weather(land, lake, [APPEND_MONTH])
@@ -136,6 +146,7 @@ def _loaded_trips(spark: SparkSession, folder: str, job: str) -> tuple[Lake, Dat
 
 
 def trip_day_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trips table, then list its day partitions with their row counts."""
     _, table = _loaded_trips(spark, folder, "trip_day_partitions")
     return reports.trip_day_partitions(table)
 
@@ -159,14 +170,17 @@ def cluster_filtered_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_trip_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered Parquet row with the common trip types; no filtering."""
     return reports.conform_trip_schema(Landing.under(spark, folder).trip_records())
 
 
 def filter_trip_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered Parquet rows with pickup in [2023-02-10, 2023-02-20), columns unchanged."""
     return reports.filter_trip_window(Landing.under(spark, folder).trip_records(), "2023-02-10", "2023-02-20")
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and rows kept by the month window, per delivery month."""
     land = Landing.under(spark, folder)
     return reports.stage_counts(land.trip_csv_lines(), land.trip_records(), CSV_MONTHS[0])
 
@@ -180,6 +194,7 @@ def late_and_outlier_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone ids listed more than once, which would multiply enriched trips."""
     return reports.duplicate_zone_ids(Landing.under(spark, folder).zone_lookup())
 
 
@@ -189,17 +204,20 @@ def _all_trips(spark: SparkSession, folder: str) -> tuple[Landing, DataFrame]:
 
 
 def enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup month of 2023-01 to 2023-03: trips without pickup zone, dropoff zone or weather."""
     land, trips = _all_trips(spark, folder)
     return reports.enrichment_gaps(trips, ingest.zone_lookup(land.zone_lookup()),
                                    ingest.weather_days(land.weather_replies()))
 
 
 def weather_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup days of 2023-01 to 2023-03 with trips but no usable weather, and why."""
     land, trips = _all_trips(spark, folder)
     return reports.weather_missing_days(trips, ingest.weather_days(land.weather_replies()))
 
 
 def daily_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and takings per pickup day of 2023-01 to 2023-03 beside that day's weather."""
     land, trips = _all_trips(spark, folder)
     return reports.daily_trips_with_weather(trips, ingest.weather_days(land.weather_replies()))
 
@@ -226,6 +244,7 @@ def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns each later delivery month adds or lacks against the months loaded before it."""
     land = Landing.under(spark, folder)
     months = reports.month_columns_csv(land.trip_csv_lines(), CSV_MONTHS[0]).unionByName(
         reports.month_columns_parquet(land.trip_records()))
@@ -233,14 +252,17 @@ def trip_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, daily member and array-length checks per distinct weather fetch."""
     return reports.validate_weather_replies(Landing.under(spark, folder).weather_replies())
 
 
 def index_trip_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV data line with a gap-free 0-based index in (file, line) order."""
     return reports.index_csv_rows(Landing.under(spark, folder).trip_csv_lines())
 
 
 def preview_trip_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 data lines of each CSV file with the declared types."""
     return reports.preview_csv_rows(Landing.under(spark, folder).trip_csv_lines())
 
 
@@ -249,32 +271,40 @@ def preview_trip_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_trip_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each delivered CSV file byte for byte in the raw layer; returns name, length,
+    SHA-256 and bytes per file."""
     land, lake = _setup(spark, folder, "archive_trip_csv_files")
     return pipelines.archive_csv_month(land, lake)
 
 
 def archive_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every weather reply, error replies included, in the raw layer with length and SHA-256."""
     land, lake = _setup(spark, folder, "archive_weather_replies")
     return pipelines.archive_replies(land, lake)
 
 
 def reprocess_from_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the CSV files, verify every checksum, then rebuild January from the archive alone."""
     land, lake = _setup(spark, folder, "reprocess_from_raw_archive")
     pipelines.archive_csv_month(land, lake)
     return align_trip_columns(raw.reprocess_csv_month(lake, land, CSV_MONTHS[0]))
 
 
 def load_raw_trip_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the raw trips table with the CSV deliveries, types detected, nothing cleaned."""
     land, lake = _setup(spark, folder, "load_raw_trip_csv")
     return raw.load_raw_trips(land, lake)
 
 
 def load_raw_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the raw zones table with the lookup as delivered (N/A stays text)."""
     land, lake = _setup(spark, folder, "load_raw_zone_csv")
     return raw.load_raw_zones(land, lake)
 
 
 def curated_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw loads, then the curated SQL transform into a day-partitioned table of trips with a valid
+    pickup borough; returns its rows."""
     land, lake = _setup(spark, folder, "curated_trips")
     return raw.curated_trips(land, lake)
 
