@@ -24,6 +24,7 @@ from farelake.plans import enrich, ingest
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
 from farelake.sources.landing import Landing
+from farelake.sources.remote import fetch_urls, fetch_weather_replies
 
 log = logging.getLogger(__name__)
 
@@ -160,11 +161,7 @@ def append_replace_period(land: Landing, lake: Lake, month: str) -> DataFrame:
     start, end = month_window(month)
     first, last = day_bounds(start, end)
     table = lake.table(TRIPS)
-    missing = [f for f in trips.schema.fields
-               if f.name.lower() not in {c.lower() for c in lake.spark.table(table).columns}]
-    if missing:
-        lake.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ("
-                       + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing) + ")")
+    tables.add_missing_columns(trips, table)
     tables.replace_days(trips, table, first, last)
     outside = ~F.col("date").between(F.lit(first), F.lit(last)) | F.col("date").isNull()
     tables.replace_rows(weather, lake.table(WEATHER), lake.table_path(WEATHER), outside,
@@ -192,8 +189,6 @@ def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options
     default the last segment of its address). The fetch runs once, inside the archive write;
     everything downstream reads the archive.
     """
-    from farelake.sources.remote import fetch_urls
-
     if "name" not in urls.columns:
         urls = urls.withColumn("name", F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1))
     fetched = fetch_urls(urls, **fetch_options).join(urls.select("url", "name"), "url")
@@ -203,7 +198,5 @@ def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options
 
 def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> DataFrame:
     """Call the weather API once per request window and keep every reply in the raw archive."""
-    from farelake.sources.remote import fetch_weather_replies
-
     return lake_io.write_reply_archive(lake_io.replies_archive(fetch_weather_replies(requests, **fetch_options)),
                                        lake.raw("weather_replies"))

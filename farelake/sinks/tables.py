@@ -110,6 +110,13 @@ def append_add_fields(batch: DataFrame, table: str) -> None:
 
     A column the batch lacks is written as a typed null; a column whose type differs raises.
     """
+    fields = add_missing_columns(batch, table)
+    _insert(_aligned(batch, fields), table)
+
+
+def add_missing_columns(batch: DataFrame, table: str) -> list[T.StructField]:
+    """Add to ``table`` the columns of ``batch`` it lacks (older rows read null in them) after
+    checking that shared columns keep their types; returns the table's data columns."""
     spark = batch.sparkSession
     fields = _data_columns(spark, table)
     _check_types(batch, fields)
@@ -119,7 +126,7 @@ def append_add_fields(batch: DataFrame, table: str) -> None:
         cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in new)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
         fields = _data_columns(spark, table)
-    _insert(_aligned(batch, fields), table)
+    return fields
 
 
 def _ddl_type(dtype: T.DataType) -> str:
