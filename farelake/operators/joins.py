@@ -23,8 +23,10 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows; otherwise return it as is."""
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows (default
+    :data:`MAX_BROADCAST_ROWS`); otherwise return it as is."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df)

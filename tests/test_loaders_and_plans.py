@@ -100,3 +100,37 @@ def test_database_rows_are_typed_and_indexed(spark, sf01):
     assert rows.columns[0] == "index"
     assert dict(rows.dtypes)["RatecodeID"] == "bigint" and dict(rows.dtypes)["passenger_count"] == "bigint"
     assert_same_rows(rows, sf01, database.INDEXED_TRIP_ROWS_SQL)
+
+
+def test_csv_month_splits_each_line_once(spark, sf001):
+    from farelake.sources.landing import Landing
+
+    df = ingest.csv_trip_month(Landing.under(spark, sf001).trip_csv_lines(), "2023-01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_day_partition_counts_read_no_data_columns(spark, sf001):
+    from farelake.plans import reports
+
+    lake, table = runs._loaded_trips(spark, sf001, "day_counts_plan")
+    plan = reports.trip_day_partitions(table)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<>" in plan
+
+
+def test_enrichment_without_broadcast_gives_the_same_rows(spark, sf001, monkeypatch):
+    from farelake.operators import joins
+    from oracle import assert_same_rows
+    from farelake.plans import enrich
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = runs.trips_enriched(spark, sf001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert_same_rows(df, sf001, enrich.TRIPS_ENRICHED_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
