@@ -11,7 +11,8 @@ restores a complete state. Tables and the view live in the lake's database.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ log = logging.getLogger(__name__)
 TRIPS, ZONES, WEATHER, VIEW, ENRICHED = "trips", "zones", "weather", "trips_enriched", "trips_enriched_table"
 
 
+# Independent steps of a pipeline run as concurrent Spark jobs, at most this many at a time.
+MAX_CONCURRENT_STEPS = 4
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    A small job (one month, one lookup) leaves most executors idle; submitting independent jobs
+    from separate threads lets the scheduler fill them. The first failure is raised after all
+    steps have finished, so a rerun starts from a settled state.
+    """
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
+
+
 # ----------------------------------------------------------------------------------------------
 # Ingest steps: raw archive, then processed Parquet
 
@@ -120,16 +137,14 @@ def full_refresh(land: Landing, lake: Lake, months: Sequence[str], csv_months: S
 
     Months appended earlier are gone afterwards; running it twice equals running it once.
     """
+    archives = [lambda: archive_zones(land, lake), lambda: archive_replies(land, lake)]
     if any(m in csv_months for m in months):
-        archive_csv_month(land, lake)
-    for m in months:
-        if m not in csv_months:
-            archive_parquet_month(land, lake, m)
-    archive_zones(land, lake)
-    archive_replies(land, lake)
-    periods = [process_month(land, lake, m, csv_months) for m in months]
-    zones = process_zones(land, lake)
-    weather = process_weather(land, lake, months)
+        archives.append(lambda: archive_csv_month(land, lake))
+    archives += [(lambda m=m: archive_parquet_month(land, lake, m)) for m in months if m not in csv_months]
+    processed = [(lambda m=m: process_month(land, lake, m, csv_months)) for m in months]
+    results = run_concurrently(*archives, *processed, lambda: process_zones(land, lake),
+                               lambda: process_weather(land, lake, months))
+    periods, zones, weather = results[len(archives):-2], results[-2], results[-1]
     load_trip_periods(lake, periods)
     replace_dimension(lake, ZONES, zones)
     replace_dimension(lake, WEATHER, weather)
@@ -142,10 +157,9 @@ def incremental_append(land: Landing, lake: Lake, month: str) -> DataFrame:
     Zones and the view definition are left alone; the view shows the new rows. Not repeat-safe:
     running it twice duplicates the month's trips and weather days.
     """
-    archive_parquet_month(land, lake, month)
-    archive_replies(land, lake)
-    trips = process_parquet_month(land, lake, month)
-    weather = process_weather(land, lake, [month])
+    _, _, trips, weather = run_concurrently(
+        lambda: archive_parquet_month(land, lake, month), lambda: archive_replies(land, lake),
+        lambda: process_parquet_month(land, lake, month), lambda: process_weather(land, lake, [month]))
     tables.append_add_fields(trips, lake.table(TRIPS))
     tables.append_strict(weather, lake.table(WEATHER))
     return lake.spark.table(lake.table(VIEW))
@@ -154,10 +168,9 @@ def incremental_append(land: Landing, lake: Lake, month: str) -> DataFrame:
 def append_replace_period(land: Landing, lake: Lake, month: str) -> DataFrame:
     """Like :func:`incremental_append`, but replacing the month's trip day partitions and weather
     days, so one run and any number of runs leave the same tables."""
-    archive_parquet_month(land, lake, month)
-    archive_replies(land, lake)
-    trips = process_parquet_month(land, lake, month)
-    weather = process_weather(land, lake, [month])
+    _, _, trips, weather = run_concurrently(
+        lambda: archive_parquet_month(land, lake, month), lambda: archive_replies(land, lake),
+        lambda: process_parquet_month(land, lake, month), lambda: process_weather(land, lake, [month]))
     start, end = month_window(month)
     first, last = day_bounds(start, end)
     table = lake.table(TRIPS)
