@@ -77,9 +77,8 @@ def run_transform(lake: Lake, sql_text: str, target: str, partitioned: bool = Tr
 
 def curated_trips(land: Landing, lake: Lake) -> DataFrame:
     """Raw loads of trips and zones, then the curated transform into a partitioned table."""
-    pipelines.archive_csv_month(land, lake)
-    load_raw_trips(land, lake)
-    load_raw_zones(land, lake)
+    pipelines.run_concurrently(lambda: pipelines.archive_csv_month(land, lake),
+                               lambda: load_raw_trips(land, lake), lambda: load_raw_zones(land, lake))
     return run_transform(lake, CURATED_TRIPS_SPARK_SQL, CURATED)
 
 

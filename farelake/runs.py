@@ -102,18 +102,25 @@ def incremental_append_replace_period(spark: SparkSession, folder: str) -> DataF
 def load_trip_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Load 2023-01 to 2023-03 into the day-partitioned, clustered trips table; returns its rows."""
     land, lake = _setup(spark, folder, "load_trip_periods")
-    periods = [pipelines.process_month(land, lake, m, CSV_MONTHS) for m in ALL_MONTHS]
-    return pipelines.load_trip_periods(lake, periods)
+    return pipelines.load_trip_periods(lake, _processed_months(land, lake))
+
+
+def _processed_months(land: Landing, lake: Lake, months=ALL_MONTHS) -> list[DataFrame]:
+    return pipelines.run_concurrently(*[(lambda m=m: pipelines.process_month(land, lake, m, CSV_MONTHS))
+                                        for m in months])
 
 
 def publish_enriched_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view over a January-only trips table, then append February (adding airport_fee)."""
     land, lake = _setup(spark, folder, "publish_enriched_view")
-    january = pipelines.process_csv_month(land, lake, "2023-01")
-    february = pipelines.process_parquet_month(land, lake, "2023-02")
+    january, february, zones, weather = pipelines.run_concurrently(
+        lambda: pipelines.process_csv_month(land, lake, "2023-01"),
+        lambda: pipelines.process_parquet_month(land, lake, "2023-02"),
+        lambda: pipelines.process_zones(land, lake),
+        lambda: pipelines.process_weather(land, lake, REFRESH_MONTHS))
     pipelines.load_trip_periods(lake, [january])
-    pipelines.replace_dimension(lake, pipelines.ZONES, pipelines.process_zones(land, lake))
-    pipelines.replace_dimension(lake, pipelines.WEATHER, pipelines.process_weather(land, lake, REFRESH_MONTHS))
+    pipelines.replace_dimension(lake, pipelines.ZONES, zones)
+    pipelines.replace_dimension(lake, pipelines.WEATHER, weather)
     pipelines.publish_view(lake)
     tables.append_add_fields(february, lake.table(pipelines.TRIPS))
     return spark.table(lake.table(pipelines.VIEW))
@@ -140,8 +147,7 @@ def append_weather_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loaded_trips(spark: SparkSession, folder: str, job: str) -> tuple[Lake, DataFrame]:
     land, lake = _setup(spark, folder, job)
-    periods = [pipelines.process_month(land, lake, m, CSV_MONTHS) for m in ALL_MONTHS]
-    pipelines.load_trip_periods(lake, periods)
+    pipelines.load_trip_periods(lake, _processed_months(land, lake))
     return lake, spark.table(lake.table(pipelines.TRIPS))
 
 
@@ -312,6 +318,5 @@ def curated_trips(spark: SparkSession, folder: str) -> DataFrame:
 def run_sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw tables, then run the curated-trips SQL file as a plain table materialization."""
     land, lake = _setup(spark, folder, "run_sql_transform")
-    raw.load_raw_trips(land, lake)
-    raw.load_raw_zones(land, lake)
+    pipelines.run_concurrently(lambda: raw.load_raw_trips(land, lake), lambda: raw.load_raw_zones(land, lake))
     return raw.run_transform(lake, raw.CURATED_TRIPS_SPARK_SQL, "transform_result", partitioned=False)
