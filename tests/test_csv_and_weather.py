@@ -2,6 +2,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -120,3 +122,25 @@ def test_preview_takes_first_hundred_data_lines_per_file(spark):
     counts = {r.file_name: r.n for r in out.groupBy("file_name").agg(F.count("*").alias("n")).collect()}
     assert counts == {"a.csv": 100, "b.csv": 3}
     assert out.agg(F.max("line_no")).first()[0] == 101
+
+
+NAMES = ["VendorID", "PULocationID", "fare_amount", "store_and_fwd_flag"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.permutations(NAMES),
+                          st.lists(st.lists(st.sampled_from(["", "1", "2.5", "-7", "N", "Y", "x y"]),
+                                            min_size=4, max_size=4), max_size=6)),
+                min_size=1, max_size=4))
+def test_parse_by_header_name_matches_a_plain_python_parse(spark, files):
+    rows, expected = [], []
+    for i, (header, body) in enumerate(files):
+        name = f"f{i}.csv"
+        rows.append((name, 1, ",".join(header)))
+        for j, fields in enumerate(body):
+            rows.append((name, j + 2, ",".join(fields)))
+            by_name = dict(zip(header, fields))
+            expected.append((name, j + 2) + tuple(by_name[n] or None for n in NAMES))
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    got = parse_csv_lines(lines, NAMES, keep=("file_name", "line_no")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
