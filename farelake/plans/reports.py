@@ -47,8 +47,14 @@ def all_deliveries(lines: DataFrame, records: DataFrame, csv_month: str) -> Data
 
 
 def stage_counts(lines: DataFrame, records: DataFrame, csv_month: str) -> DataFrame:
-    """Rows read per delivery month and rows kept by that month's window."""
-    delivered = all_deliveries(lines, records, csv_month).select(
+    """Rows read per delivery month and rows kept by that month's window.
+
+    Only the pickup field is parsed from the CSV lines and read from the Parquet deliveries.
+    """
+    pickup_type = {specs.PICKUP: specs.TRIP_LANDING_TYPES[specs.PICKUP]}
+    csv = cast_fields(parse_csv_lines(lines, [specs.PICKUP]), pickup_type).select(
+        F.lit(csv_month).alias(specs.DELIVERY_MONTH), specs.PICKUP)
+    delivered = csv.unionByName(records.select(specs.DELIVERY_MONTH, specs.PICKUP)).select(
         specs.DELIVERY_MONTH, in_month_of(specs.PICKUP, F.col(specs.DELIVERY_MONTH)).alias("_kept"))
     return stage_row_counts(delivered, specs.DELIVERY_MONTH, "_kept")
 
