@@ -159,8 +159,10 @@ def schema_changes(month_columns: DataFrame) -> DataFrame:
 
     The per-month table has one row per delivery month, so the running union is a small window.
     """
-    per_month = month_columns.groupBy(specs.DELIVERY_MONTH).agg(
-        F.array_distinct(F.collect_list("column_name")).alias("_cols"))
+    # Distinct first: many files of a month repeat the same header, and each month's group should
+    # hold its distinct column names only.
+    per_month = month_columns.distinct().groupBy(specs.DELIVERY_MONTH).agg(
+        F.collect_list("column_name").alias("_cols"))
     before = Window.orderBy(specs.DELIVERY_MONTH).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_month.withColumn("_prior", F.array_distinct(F.flatten(F.collect_list("_cols").over(before))))
     added = F.filter("_cols", lambda c: ~F.array_contains(_lowered(F.col("_prior")), F.lower(c)))
