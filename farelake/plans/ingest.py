@@ -28,9 +28,18 @@ def parse_trip_csv(lines: DataFrame, types=None, keep: Sequence[str] = ()) -> Da
     return evaluate_once(cast_fields(text, types), keep=keep)
 
 
-def csv_trip_month(lines: DataFrame, month: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Conformed trips of one CSV delivery month, kept to ``[first day, first of next month)``."""
-    return month_trips(conform_trips(parse_trip_csv(lines, keep=keep), keep=keep), month)
+def csv_trip_month(lines: DataFrame, month: str, keep: Sequence[str] = (),
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Conformed trips of one CSV delivery month, kept to ``[first day, first of next month)``.
+
+    With ``columns``, only those fields (and the pickup time) are parsed and returned.
+    """
+    types = None
+    if columns is not None:
+        wanted = set(columns) | {specs.PICKUP}
+        types = {n: specs.TRIP_LANDING_TYPES[n] for n in TRIP_CSV_FIELDS if n in wanted}
+    trips = month_trips(conform_trips(parse_trip_csv(lines, types=types, keep=keep), keep=keep), month)
+    return trips if columns is None else trips.select(*keep, *columns)
 
 
 def parquet_trip_month(records: DataFrame, month: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import specs
 from farelake.functions.conform import align_trip_columns
 from farelake.lake import Lake
 from farelake.plans import enrich, ingest, pipelines, raw, reports
@@ -32,12 +33,16 @@ def _setup(spark: SparkSession, folder: str, job: str) -> tuple[Landing, Lake]:
     return Landing.under(spark, folder), Lake.for_sources(spark, job, folder)
 
 
-def trips_through(land: Landing, months=REFRESH_MONTHS) -> DataFrame:
-    """Conformed, windowed trips of several delivery months as one lazy plan."""
+def trips_through(land: Landing, months=REFRESH_MONTHS, columns=None) -> DataFrame:
+    """Conformed, windowed trips of several delivery months as one lazy plan; with ``columns``,
+    only those columns (CSV months then parse only those fields)."""
     out = None
     for m in months:
-        part = (ingest.csv_trip_month(land.trip_csv_lines(), m) if m in CSV_MONTHS
-                else ingest.parquet_trip_month(land.trip_records(), m))
+        if m in CSV_MONTHS:
+            part = ingest.csv_trip_month(land.trip_csv_lines(), m, columns=columns)
+        else:
+            part = ingest.parquet_trip_month(land.trip_records(), m)
+            part = part if columns is None else part.select(*columns)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -204,27 +209,27 @@ def duplicate_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_zone_ids(Landing.under(spark, folder).zone_lookup())
 
 
-def _all_trips(spark: SparkSession, folder: str) -> tuple[Landing, DataFrame]:
+def _all_trips(spark: SparkSession, folder: str, columns=None) -> tuple[Landing, DataFrame]:
     land = Landing.under(spark, folder)
-    return land, trips_through(land, ALL_MONTHS)
+    return land, trips_through(land, ALL_MONTHS, columns)
 
 
 def enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup month of 2023-01 to 2023-03: trips without pickup zone, dropoff zone or weather."""
-    land, trips = _all_trips(spark, folder)
+    land, trips = _all_trips(spark, folder, (specs.PICKUP, "PULocationID", "DOLocationID"))
     return reports.enrichment_gaps(trips, ingest.zone_lookup(land.zone_lookup()),
                                    ingest.weather_days(land.weather_replies()))
 
 
 def weather_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup days of 2023-01 to 2023-03 with trips but no usable weather, and why."""
-    land, trips = _all_trips(spark, folder)
+    land, trips = _all_trips(spark, folder, (specs.PICKUP,))
     return reports.weather_missing_days(trips, ingest.weather_days(land.weather_replies()))
 
 
 def daily_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and takings per pickup day of 2023-01 to 2023-03 beside that day's weather."""
-    land, trips = _all_trips(spark, folder)
+    land, trips = _all_trips(spark, folder, (specs.PICKUP, "total_amount"))
     return reports.daily_trips_with_weather(trips, ingest.weather_days(land.weather_replies()))
 
 
@@ -239,7 +244,7 @@ def pickup_borough_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Implausible trips per pickup month over 2023-01 to 2023-03, for data-quality audits."""
-    _, trips = _all_trips(spark, folder)
+    _, trips = _all_trips(spark, folder, (specs.PICKUP, specs.DROPOFF, "trip_distance", "total_amount"))
     return reports.trip_anomaly_counts(trips)
 
 
