@@ -77,8 +77,10 @@ def ingest_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every reply unchanged, then flatten all counted replies into processed weather."""
     land, lake = _setup(spark, folder, "ingest_weather")
-    pipelines.archive_replies(land, lake)
-    return lake_io.write_processed(ingest.weather_days(land.weather_replies()), lake.processed("weather", "all"))
+    _, days = pipelines.run_concurrently(
+        lambda: pipelines.archive_replies(land, lake),
+        lambda: lake_io.write_processed(ingest.weather_days(land.weather_replies()), lake.processed("weather", "all")))
+    return days
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
