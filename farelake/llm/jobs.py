@@ -7,15 +7,21 @@ vector or conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import benchmark_overlap
 from .language import LanguageModel
 from .mixture import row_key, with_draws, word_count
+from .personal import KINDS, personal_spans, train
+from .quality import document_quality
 from .shards import shard_of, write_shards
 from .simhash import near_copies
 from .store import written
+from .tokens import read_vocabulary, token_counts
+from .vectors import near_vectors
 
 SHARDS = 24
 
@@ -30,6 +36,17 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their number of words and word pieces.
+
+    The vocabulary is the byte-level one of 50,000 pieces in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read(spark, folder, "documents")
+    return docs.select("doc_id", token_counts(spark, F.col("text"), vocabulary).alias("c")).select("doc_id", "c.*")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the language of their text, learnt from two thirds of the labelled documents.
 
@@ -42,6 +59,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the places of personal data in their texts."""
+    docs = read(spark, folder, "documents")
+    found = docs.select("doc_id", personal_spans(F.col("text"), train(spark)).alias("s"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("s.plain", lambda s: s["kind"] == kind)).cast("long")
+
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    in_order = F.transform(
+        F.concat("s.plain", "s.added"), lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]).alias("rank"), s["end"], s["kind"])
+    )
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(F.col("s.plain")), 256).alias("base_sha256"),
+        listed(F.array_sort(in_order)).alias("spans"),
+        F.size("s.added").alias("n_added"),
+    )
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the words that repeat benchmark passages, and the items these come from."""
     docs, items = read(spark, folder, "documents"), read(spark, folder, "benchmark")
@@ -84,3 +125,17 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their fingerprints and the group of near copies each belongs to."""
     found = near_copies(read(spark, folder, "documents"), "doc_id", "text")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with their links to near-equal ones of the same label, and which one is kept."""
+    return near_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding", "label", cosine=0.98)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a quality score; labelled ones that are good and not toxic are the model to follow.
+
+    A document's site is its source, divided by language.
+    """
+    labels = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return document_quality(read(spark, folder, "documents"), "doc_id", "text", F.col("source"), F.col("lang"), labels)

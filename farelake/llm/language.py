@@ -83,7 +83,7 @@ def _cluster(idf: np.ndarray):
         """K-means by cosine, started from random texts; clusters of a few odd texts are dissolved."""
         vectors, _ = _vectors(sample.sort_values("draw")["text"], idf)
         if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": [], "reach": []})
+            return pd.DataFrame({"lang": [], "centroid": [], "reach": []}, dtype=object)
         centroids = vectors[:CLUSTERS].copy()
         for _ in range(10):
             centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
