@@ -21,7 +21,7 @@ from .store import written
 SAMPLE_DOCS = 20_000
 
 #: The classifier looks for so many of the most frequent words; rare ones only repeat its examples.
-WORDS = 1000
+WORDS = 4000
 
 #: Bounds of a probability in log odds, so that no single piece of evidence is final.
 _LEAST = 1e-4
@@ -42,9 +42,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     stages = [
         # Runs of letters, and runs of anything else but blanks.
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, minTokenLength=1),
-        CountVectorizer(inputCol="words", outputCol="known", vocabSize=WORDS, minDF=0.01, binary=True),
+        CountVectorizer(inputCol="words", outputCol="known", vocabSize=WORDS, minDF=0.004, binary=True),
         VectorAssembler(inputCols=["known", "variety"], outputCol="features"),
-        LogisticRegression(maxIter=40, regParam=0.001),
+        LogisticRegression(maxIter=40, regParam=0.002),
     ]
     try:
         return Pipeline(stages=stages).fit(sample.persist())
