@@ -177,11 +177,16 @@ def append_replace_period(land: Landing, lake: Lake, month: str) -> DataFrame:
     tables.add_missing_columns(trips, table)
     tables.replace_days(trips, table, first, last)
     outside = ~F.col("date").between(F.lit(first), F.lit(last)) | F.col("date").isNull()
-    tables.replace_rows(weather, lake.table(WEATHER), lake.table_path(WEATHER), outside,
-                        lake.root + "/_staging/weather")
+    tables.replace_rows(weather, lake.table(WEATHER), lake.table_path(WEATHER), outside)
     return lake.spark.table(lake.table(VIEW))
 
 
+def enriched_window(lake: Lake, start, end) -> DataFrame:
+    """The enriched view's rows with ``start <= pickup < end``, reading only the days in between."""
+    trips = tables.read_window(lake.spark, lake.table(TRIPS), start, end)
+    return enrich.enrich_trips(trips, lake.spark.table(lake.table(ZONES)), lake.spark.table(lake.table(WEATHER)))
+
+
 def materialize_enriched(lake: Lake) -> DataFrame:
     """Store the enriched view's rows as a day-partitioned, clustered table, replacing it."""
     enriched = tables.read_table(lake.spark, lake.table(VIEW))

@@ -1,6 +1,6 @@
 """Raw loads and the curated-trips transform.
 
-Raw tables keep deliveries as they arrive (types detected, nothing cleaned). The curated table is
+Raw tables keep deliveries as they arrive: typed, but not cleaned. The curated table is
 built from them by a one-statement SQL file whose table names are parameters, materialized as a
 day-partitioned table clustered by vendor and pickup zone.
 """
@@ -17,10 +17,10 @@ from farelake.plans import ingest, pipelines
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
 from farelake.sources import files
-from farelake.sources.csv_lines import cast_fields, infer_field_types, parse_csv_lines
+from farelake.sources.csv_lines import cast_fields, parse_csv_lines
 from farelake.sources.landing import Landing
 
-RAW_TRIPS, RAW_ZONES, CURATED = "yellow_taxi_raw", "taxi_zones", "yellow_taxi_partitioned"
+RAW_TRIPS, RAW_ZONES, CURATED = "trips_as_delivered", "zones_as_delivered", "trips_curated"
 CURATED_KEYS = ("VendorID", "PULocationID")
 
 
@@ -32,13 +32,13 @@ CURATED_TRIPS_SPARK_SQL = sql_file("curated_trips.sql")
 
 
 def raw_trip_rows(lines: DataFrame) -> DataFrame:
-    """CSV trip lines as typed rows with detected types: no fill, no window, nulls kept."""
-    text = parse_csv_lines(lines, list(specs.TRIP_CSV_DECLARED))
-    return cast_fields(text, infer_field_types(text, list(specs.TRIP_CSV_DECLARED)))
+    """CSV trip lines with the types of a landed delivery: no fill, no window, nulls kept."""
+    names = list(specs.TRIP_CSV_DECLARED)
+    return cast_fields(parse_csv_lines(lines, names), {n: specs.TRIP_LANDING_TYPES[n] for n in names})
 
 
 def load_raw_trips(land: Landing, lake: Lake) -> DataFrame:
-    """Replace the raw trips table with the CSV deliveries, types detected."""
+    """Replace the raw trips table with the CSV deliveries."""
     tables.write_table(raw_trip_rows(land.trip_csv_lines()), lake.table(RAW_TRIPS), lake.table_path(RAW_TRIPS))
     return lake.spark.table(lake.table(RAW_TRIPS))
 

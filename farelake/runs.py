@@ -327,3 +327,13 @@ def run_sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     land, lake = _setup(spark, folder, "run_sql_transform")
     pipelines.run_concurrently(lambda: raw.load_raw_trips(land, lake), lambda: raw.load_raw_zones(land, lake))
     return raw.run_transform(lake, raw.CURATED_TRIPS_SPARK_SQL, "transform_result", partitioned=False)
+
+
+def enriched_trips_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched trips picked up from 2023-01-28 18:00 until before 2023-02-03 06:00, after a full refresh.
+
+    Only the table's day partitions that the window touches are read.
+    """
+    land, lake = _setup(spark, folder, "enriched_trips_window")
+    pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+    return pipelines.enriched_window(lake, "2023-01-28 18:00:00", "2023-02-03 06:00:00")

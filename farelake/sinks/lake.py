@@ -1,6 +1,6 @@
 """The raw and processed lake layers.
 
-``processed/`` holds one Parquet dataset per dataset and period, replaced on every write.
+``processed/`` holds one Parquet dataset per dataset and period; every write adds a complete version.
 ``raw/`` keeps deliveries byte for byte, one archive row per file or reply with its length and
 SHA-256, so any processed output can be rebuilt from the archive alone.
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import time
+import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,29 @@ from pyspark.sql import types as T
 
 from farelake.operators.joins import bounded_broadcast
 
+#: Each write of a processed dataset gets a folder of its own; names sort by time.
+VERSION_PREFIX = "version-"
+
+
 def write_processed(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet dataset at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as a new version of the dataset at ``path`` and return it read back.
+
+    Earlier versions stay readable, also when this write fails (:func:`read_processed`).
+    """
+    version = f"{path}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the dataset at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{VERSION_PREFIX}*/_SUCCESS")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    versions = sorted(status.getPath().getParent().toString() for status in found or [])
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no complete version")
+    return spark.read.parquet(versions[-1])
+
 
 # Functions here run inside Python tasks; ship their code with the task so executors need not
 # have this package installed.

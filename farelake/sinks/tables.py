@@ -6,14 +6,17 @@ statistics skip data for key filters. Before the write, rows are rebalanced by d
 ``rebalance`` hint: AQE gathers each day into few, well-sized tasks and splits a day that is too
 large for one task, so a hot day never becomes a straggler and no sampling pass is needed.
 
-Tables are external (explicit location under the lake), so replacing one rewrites its directory
-and re-registering it after a restart finds the same data.
+Tables are external. Replacing one writes a new version folder below the table's path and then points
+the table at it, so a write that fails or is stopped leaves the old table as it was. Folders of
+earlier versions are left for the storage's retention rules to remove.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +36,31 @@ def clustered_layout(df: DataFrame, day_col: str, keys: Sequence[str]) -> DataFr
     return df.hint("rebalance", day_col).sortWithinPartitions(day_col, *keys)
 
 
+def new_version(path: str) -> str:
+    """A folder below ``path`` that nothing has written to yet."""
+    return f"{path}/version-{uuid.uuid4().hex}"
+
+
 def write_partitioned_table(df: DataFrame, table: str, path: str, *, ts_col: str, day_col: str,
-                            keys: Sequence[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as a table partitioned by the day of ``ts_col`` and clustered by ``keys``."""
+                            keys: Sequence[str]) -> None:
+    """Replace ``table`` with ``df``, partitioned by the day of ``ts_col`` and clustered by ``keys``."""
     out = clustered_layout(with_day(df, ts_col, day_col), day_col, keys)
-    # No overwrite-mode option here: it would be stored with the table and override the dynamic
-    # mode that day replacement sets for its inserts. Overwriting through saveAsTable always
-    # replaces the whole table.
-    out.write.mode(mode).partitionBy(day_col).option("path", path).saveAsTable(table)
+    version = new_version(path)
+    out.write.partitionBy(day_col).parquet(version)
+    _register(df.sparkSession, table, version, out.schema, day_col)
     _remember_layout(df.sparkSession, table, ts_col, day_col, keys)
 
 
+def _register(spark: SparkSession, table: str, version: str, schema: T.StructType, day_col: str | None = None) -> None:
+    """Point ``table`` at the complete files in ``version``, whatever it held before."""
+    columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
+    partitions = f" PARTITIONED BY (`{day_col}`)" if day_col else ""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitions} LOCATION '{version}'")
+    if day_col:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def _remember_layout(spark: SparkSession, table: str, ts_col: str, day_col: str, keys: Sequence[str]) -> None:
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('farelake.day_source' = '{ts_col}', "
               f"'farelake.day_column' = '{day_col}', 'farelake.cluster_keys' = '{','.join(keys)}')")
@@ -57,9 +74,11 @@ def table_layout(spark: SparkSession, table: str) -> tuple[str, str, list[str]]
     return props["farelake.day_source"], props["farelake.day_column"], keys
 
 
-def write_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> None:
-    """Replace (or append to) a plain, unpartitioned table."""
-    df.write.mode(mode).option("path", path).saveAsTable(table)
+def write_table(df: DataFrame, table: str, path: str) -> None:
+    """Replace a plain, unpartitioned table."""
+    version = new_version(path)
+    df.write.parquet(version)
+    _register(df.sparkSession, table, version, df.schema)
 
 
 def _data_columns(spark: SparkSession, table: str) -> list[T.StructField]:
@@ -135,12 +154,16 @@ def _ddl_type(dtype: T.DataType) -> str:
 
 def load_periods(periods: Sequence[DataFrame], table: str, path: str, *, ts_col: str, day_col: str,
                  keys: Sequence[str]) -> None:
-    """Rebuild a table from ordered period batches: the first replaces, later ones append and may
-    add columns. A column that only later periods carry is null for earlier rows."""
-    first, *rest = periods
-    write_partitioned_table(first, table, path, ts_col=ts_col, day_col=day_col, keys=keys)
-    for batch in rest:
-        append_add_fields(batch, table)
+    """Rebuild a table from ordered period batches in one write.
+
+    Later periods may add columns, which are null for the rows of earlier ones; a column that changes
+    its type raises before anything is written.
+    """
+    for n, batch in enumerate(periods[1:], 1):
+        for earlier in periods[:n]:
+            _check_types(batch, earlier.schema.fields)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), periods)
+    write_partitioned_table(rows, table, path, ts_col=ts_col, day_col=day_col, keys=keys)
 
 
 def replace_days(batch: DataFrame, table: str, first_day: dt.date, last_day: dt.date) -> None:
@@ -180,19 +203,18 @@ def _partition_days(spark: SparkSession, table: str, day_col: str) -> list[dt.da
     return days
 
 
-def replace_rows(batch: DataFrame, table: str, path: str, keep_condition, staging_path: str) -> None:
+def replace_rows(batch: DataFrame, table: str, path: str, keep_condition) -> None:
     """Replace the rows of a small unpartitioned table that fail ``keep_condition`` with ``batch``.
 
-    The new content is staged first (a table cannot be overwritten while it is read), then copied
-    over the table, so a stop part way leaves either the old or the new rows, and a rerun finishes.
+    The new content is written beside the old, then the table changes over in one step, so a stop at
+    any point leaves either the old or the new rows, and a rerun finishes.
     """
     spark = batch.sparkSession
     fields = _data_columns(spark, table)
     _check_types(batch, fields)
-    current = spark.table(table).where(keep_condition)
-    current.unionByName(_aligned(batch, fields)).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(T.StructType(list(fields))).parquet(staging_path)
-    staged.write.mode("overwrite").option("path", path).saveAsTable(table)
+    version = new_version(path)
+    spark.table(table).where(keep_condition).unionByName(_aligned(batch, fields)).write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:

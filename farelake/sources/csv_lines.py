@@ -23,7 +23,6 @@ from farelake.operators.joins import bounded_broadcast
 
 # A comma that is not inside a double-quoted field.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-MAX_HEADER_LAYOUTS = 64
 MAX_BROADCAST_FILES = 200_000
 
 
@@ -74,8 +73,8 @@ def parse_csv_lines(
     """
     headers = lines.where(F.col(line_no_col) == header_line).select(
         F.col(file_col).alias("_file"), split_fields(F.col(line_col), delimiter, quoted).alias("_h"))
-    layouts = [r["_h"] for r in
-               headers.select("_h").distinct().limit(MAX_HEADER_LAYOUTS + 1).collect()]
+    _require_headers(lines, columns, file_col, line_no_col, header_line, headers)
+    layouts = [r["_h"] for r in headers.select("_h").distinct().limit(2).collect()]
     data = lines.where(F.col(line_no_col) != header_line)
     fields = split_fields(F.col(line_col), delimiter, quoted)
 
@@ -94,6 +93,17 @@ def parse_csv_lines(
                                   for i, n in enumerate(columns)])
 
 
+def _require_headers(lines: DataFrame, columns: Sequence[str], file_col: str, line_no_col: str,
+                     header_line: int, headers: DataFrame) -> None:
+    """Raise for the first file without a header line, or whose header names none of ``columns``."""
+    no_header = lines.groupBy(file_col).agg(F.max(F.col(line_no_col) == header_line).alias("has")).where("not has")
+    wanted = F.array(*[F.lit(n.lower()) for n in columns])
+    no_name = headers.where(~F.arrays_overlap(F.transform("_h", _normalise), wanted))
+    found = no_header.select(F.col(file_col).alias("_file")).unionByName(no_name.select("_file")).orderBy("_file").first()
+    if found:
+        raise ValueError(f"CSV file {found[0]} has no header line")
+
+
 def _field(fields: Column, pos: Column, name: str, constant: int | None = None) -> Column:
     if constant == 0:
         return F.lit(None).cast("string").alias(name)

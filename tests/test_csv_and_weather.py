@@ -144,3 +144,21 @@ def test_parse_by_header_name_matches_a_plain_python_parse(spark, files):
     lines = spark.createDataFrame(rows, LINE_SCHEMA)
     got = parse_csv_lines(lines, NAMES, keep=("file_name", "line_no")).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+@pytest.mark.parametrize("good_files", [0, 1, 2])
+def test_a_file_without_a_header_fails_the_job(spark, good_files):
+    headers = ["a,b", "b,a"][:good_files]
+    rows = [(f"good{n}", 1 + i, line) for n, h in enumerate(headers) for i, line in enumerate((h, "1,2"))]
+    for bad in ([("bad", 1, "3,4"), ("bad", 2, "5,6")], [("bad", 2, "5,6")]):
+        lines = spark.createDataFrame(rows + bad, "file_name string, line_no long, line string")
+        with pytest.raises(ValueError, match="bad has no header"):
+            parse_csv_lines(lines, ["a", "b"])
+
+
+def test_columns_without_values_keep_their_type(spark):
+    from farelake.plans.raw import raw_trip_rows
+
+    lines = spark.createDataFrame([("f", 1, "VendorID,RatecodeID,congestion_surcharge"), ("f", 2, "1,,")], "file_name string, line_no long, line string")
+    types = dict(raw_trip_rows(lines).dtypes)
+    assert (types["VendorID"], types["RatecodeID"], types["congestion_surcharge"]) == ("bigint", "double", "double")
