@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,12 @@ from .store import written
 #: Labelled documents the classifier is fitted on, about.
 SAMPLE_DOCS = 20_000
 
-#: The classifier looks for so many of the most frequent words; rare ones only repeat its examples.
+#: The classifier chooses among so many of the most frequent words; rare ones only repeat its examples.
 WORDS = 4000
 
+#: It looks for words whose tie to the labels is significant; so many of these may be so by chance.
+FALSE_WORDS = 0.05
+
 #: Bounds of a probability in log odds, so that no single piece of evidence is final.
 _LEAST = 1e-4
 
@@ -39,11 +42,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     sample = written(_with_variety(sample.select("text", "label")), "labelled")
     if sample.isEmpty():
         return None
+    telling = UnivariateFeatureSelector(featuresCol="known", labelCol="label", outputCol="telling", selectionMode="fdr")
+    telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_WORDS)
     stages = [
         # Runs of letters, and runs of anything else but blanks.
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, minTokenLength=1),
         CountVectorizer(inputCol="words", outputCol="known", vocabSize=WORDS, minDF=0.004, binary=True),
-        VectorAssembler(inputCols=["known", "variety"], outputCol="features"),
+        telling,
+        VectorAssembler(inputCols=["telling", "variety"], outputCol="features"),
         LogisticRegression(maxIter=40, regParam=0.002),
     ]
     try:

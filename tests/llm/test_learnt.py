@@ -41,7 +41,7 @@ def test_quality_of_unseen_documents(spark, docs, data_dir):
     found = document_quality(docs, "doc_id", "text", F.col("source"), F.col("lang"), good.where("doc_id % 2 = 0"))
     unseen = found.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     kept = unseen.groupby(["quality", "toxic"]).keep.mean()
-    assert kept[1, 0] > 0.97 and kept[0, 0] < 0.1 and kept[1, 1] < 0.4
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1 and kept[1, 1] < 0.4
     assert found.count() == docs.count()
 
 
