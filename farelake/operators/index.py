@@ -38,3 +38,25 @@ def add_row_index(df: DataFrame, order_by: Sequence[str], index_col: str = "inde
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
             .select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(index_col), *df.columns))
+
+
+# Lines that are numbered together in one task.
+BLOCK_LINES = 1 << 20
+
+
+def add_line_index(df: DataFrame, file_col: str, line_col: str, index_col: str = "index",
+                   block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Prepend ``index_col``: 0 to n - 1 in (file, line number) order, without storing the rows.
+
+    Line numbers bound how many rows a block of a file can hold, so each block is numbered on its
+    own and starts where the blocks before it end. Only the block counts, one row for up to
+    ``block_lines`` lines, are added up in a single order.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(line_col) / block_lines))
+    before = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(file_col).alias("_file"), F.col("_block").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(file_col, "_block").orderBy(line_col)) - 1
+    same_block = F.col(file_col).eqNullSafe(F.col("_file")) & F.col("_block").eqNullSafe(F.col("_of"))
+    return (rows.withColumn("_place", place).join(starts, same_block)
+            .select((F.col("_start") + F.col("_place")).cast("bigint").alias(index_col), *df.columns))

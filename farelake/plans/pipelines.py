@@ -11,6 +11,7 @@ restores a complete state. Tables and the view live in the lake's database.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,8 +25,9 @@ from farelake.operators.filters import day_bounds, month_window
 from farelake.plans import enrich, ingest
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
+from farelake.sources.files import read_csv_typed
 from farelake.sources.landing import Landing
-from farelake.sources.remote import fetch_urls, fetch_weather_replies
+from farelake.sources.remote import fetch_urls, fetch_weather_replies, reply_id
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +83,16 @@ def process_csv_month(land: Landing, lake: Lake, month: str, lines: DataFrame |
     return out
 
 
+def process_csv_files(lake: Lake, month: str, paths: str | Sequence[str]) -> DataFrame:
+    """Like :func:`process_csv_month`, from the month's CSV files themselves, plain or gzip."""
+    counts = StageCounts(month)
+    delivered = counts.read(read_csv_typed(lake.spark, paths, specs.TRIP_CSV_DECLARED))
+    kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered, add_absent=False), month))
+    out = lake_io.write_processed(kept, lake.processed("trips", month))
+    counts.log()
+    return out
+
+
 def process_parquet_month(land: Landing, lake: Lake, month: str) -> DataFrame:
     counts = StageCounts(month)
     delivered = counts.read(land.trip_records().where(F.col(specs.DELIVERY_MONTH) == month))
@@ -215,6 +227,11 @@ def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options
 
 
 def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> DataFrame:
-    """Call the weather API once per request window and keep every reply in the raw archive."""
-    return lake_io.write_reply_archive(lake_io.replies_archive(fetch_weather_replies(requests, **fetch_options)),
-                                       lake.raw("weather_replies"))
+    """Call the weather API once per request window and keep every reply in the raw archive.
+
+    Returns the replies of this call; those of earlier ones stay in the archive.
+    """
+    run = uuid.uuid4().hex
+    replies = fetch_weather_replies(requests, run, **fetch_options)
+    archive = lake_io.write_reply_archive(lake_io.replies_archive(replies), lake.raw("weather_replies"))
+    return archive.join(requests.select(reply_id(run).alias("fetch_id")), "fetch_id", "left_semi")

@@ -15,7 +15,7 @@ from farelake.functions.conform import conform_trips
 from farelake.functions.weather import reply_checks
 from farelake.operators.counts import stage_row_counts
 from farelake.operators.filters import filter_time_window, in_month_of, month_reason_of
-from farelake.operators.index import add_row_index
+from farelake.operators.index import add_line_index
 from farelake.operators.joins import bounded_broadcast
 from farelake.plans import enrich, ingest
 from farelake.sources.csv_lines import cast_fields, parse_csv_lines, split_fields
@@ -168,9 +168,13 @@ def schema_changes(month_columns: DataFrame) -> DataFrame:
     added = F.filter("_cols", lambda c: ~F.array_contains(_lowered(F.col("_prior")), F.lower(c)))
     missing = F.filter("_prior", lambda c: ~F.array_contains(_lowered(F.col("_cols")), F.lower(c)))
     later = prior.where(F.size("_prior") > 0)
-    return (later.select(specs.DELIVERY_MONTH, F.explode(added).alias("column_name"), F.lit("added").alias("change"))
-            .unionByName(later.select(specs.DELIVERY_MONTH, F.explode(missing).alias("column_name"),
-                                      F.lit("missing").alias("change"))))
+    changes = (later.select(specs.DELIVERY_MONTH, F.explode(added).alias("column_name"), F.lit("added").alias("change"))
+               .unionByName(later.select(specs.DELIVERY_MONTH, F.explode(missing).alias("column_name"),
+                                         F.lit("missing").alias("change"))))
+    # A column written in several ways is one column.
+    return (changes.groupBy(specs.DELIVERY_MONTH, F.lower("column_name").alias("_name"), "change")
+            .agg(F.min("column_name").alias("column_name"))
+            .select(specs.DELIVERY_MONTH, "column_name", "change"))
 
 
 def validate_weather_replies(replies: DataFrame) -> DataFrame:
@@ -187,7 +191,7 @@ def validate_weather_replies(replies: DataFrame) -> DataFrame:
 def index_csv_rows(lines: DataFrame, header_line: int = 1) -> DataFrame:
     """Every CSV data line with its 0-based position in (file_name, line_no) order."""
     data = lines.where(F.col("line_no") != header_line).select("file_name", "line_no")
-    return add_row_index(data, ["file_name", "line_no"])
+    return add_line_index(data, "file_name", "line_no")
 
 
 def preview_csv_rows(lines: DataFrame, rows: int = 100) -> DataFrame:
@@ -215,25 +219,12 @@ def trip_anomaly_counts(trips: DataFrame, long_trip_miles: float = LONG_TRIP_MIL
         F.count(F.when(F.col("total_amount") < 0, 1)).alias("negative_total"))
 
 
-# Candidate duplicate hashes up to this many are broadcast to pick out the candidate rows.
-MAX_DUPLICATE_HASHES = 20_000_000
-
-
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip rows that occur more than once (every column equal, nulls equal), with their count.
 
-    Two passes keep the shuffle small: first only a 64-bit hash of each row is counted (partial
-    aggregation folds copies before the shuffle), which finds the few hashes seen more than once;
-    then only rows with such a hash are grouped exactly on all columns, so hash collisions cannot
-    produce false duplicates. Full rows of the unique majority never cross the network.
+    One grouping over all columns: one scan, one shuffle, and copies within a task folded before it.
     """
-    cols = trips.columns
-    hashed = trips.withColumn("_h", F.xxhash64(*cols))
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
-    candidates = hashed.join(bounded_broadcast(repeated, MAX_DUPLICATE_HASHES), "_h", "left_semi")
-    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
-
+    return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,11 +73,9 @@ def fetch_urls(urls: DataFrame, *, url_col: str = "url", timeout: float = 60.0,
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for url in batch["url"]:
+            for url in batch["url"]:  # one body in memory at a time
                 status, body = _fetch_one(url, timeout, retries, backoff, fail_on_error)
-                rows.append((url, status, dt.datetime.now(), body))
-            yield pd.DataFrame(rows, columns=["url", "status_code", "fetched_at", "content"])
+                yield pd.DataFrame([(url, status, dt.datetime.now(), body)], columns=FETCH_SCHEMA.names)
 
     return addresses.repartition(n, "url").mapInPandas(fetch, FETCH_SCHEMA)
 
@@ -103,10 +101,19 @@ def weather_request_urls(windows: DataFrame, base_url: str, *, latitude: float =
                           F.col("end_date").cast("string").alias("requested_end"), url.alias("url"))
 
 
-def fetch_weather_replies(requests: DataFrame, **fetch_options) -> DataFrame:
+def reply_id(run: str) -> Column:
+    """The fetch id of the reply to ``url`` in ``run``."""
+    return F.xxhash64("url", F.lit(run))
+
+
+def fetch_weather_replies(requests: DataFrame, run: str, **fetch_options) -> DataFrame:
     """Fetch each window's request and keep the reply as the raw replies table has it:
-    ``fetch_id, requested_start, requested_end, fetched_at, status_code, body``."""
+    ``fetch_id, requested_start, requested_end, fetched_at, status_code, body``.
+
+    Address and ``run`` make up the fetch id, so a task that is repeated within a run fetches the
+    same reply again, and another run adds replies of its own.
+    """
     replies = fetch_urls(requests, fail_on_error=False, **fetch_options)
     joined = requests.join(replies, "url")
-    return joined.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), "requested_start", "requested_end",
+    return joined.select(reply_id(run).alias("fetch_id"), "requested_start", "requested_end",
                          "fetched_at", "status_code", F.decode("content", "UTF-8").alias("body"))

@@ -26,7 +26,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
@@ -36,7 +36,8 @@ def _norm(v):
 
 
 def rows_of(records) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in records)
+    """Rows with the type of each value, as 1 and 1.0 are equal in Python."""
+    return Counter(tuple((type(n).__name__, n) for n in map(_norm, r)) for r in records)
 
 
 def duck_rows(folder: str, sql: str):

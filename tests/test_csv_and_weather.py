@@ -107,11 +107,11 @@ def test_validate_replies(spark):
 def test_schema_changes(spark):
     cols = spark.createDataFrame(
         [("2023-01", c) for c in ["VendorID", "fare_amount"]]
-        + [("2023-02", c) for c in ["vendorid", "fare_amount", "airport_fee"]]
+        + [("2023-02", c) for c in ["vendorid", "fare_amount", "airport_fee", "Airport_Fee"]]
         + [("2023-03", c) for c in ["VendorID", "airport_fee"]],
         "file_month string, column_name string")
     got = sorted(tuple(r) for r in reports.schema_changes(cols).collect())
-    assert got == [("2023-02", "airport_fee", "added"), ("2023-03", "fare_amount", "missing")]
+    assert got == [("2023-02", "Airport_Fee", "added"), ("2023-03", "fare_amount", "missing")]
 
 
 def test_preview_takes_first_hundred_data_lines_per_file(spark):

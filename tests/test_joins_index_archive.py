@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake import specs
-from farelake.operators.index import add_row_index
+from farelake.operators.index import add_line_index, add_row_index
 from farelake.operators.joins import bounded_broadcast, join_lookup_left
 from farelake.plans.enrich import enrich_trips
 from farelake.sinks import lake as lake_io
@@ -51,10 +51,10 @@ def test_enrichment_never_shuffles_the_trips(spark):
 def test_row_index_is_gap_free_in_order_whatever_the_partitioning(spark, partitions):
     rows = [(f"f{i % 4}.csv", (i * 7919) % 1000 + 2) for i in range(500)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint").repartition(partitions)
-    indexed = add_row_index(df, ["file_name", "line_no"]).collect()
-    assert sorted(r["index"] for r in indexed) == list(range(len(rows)))
-    brute = sorted(rows)
-    assert [(r.file_name, r.line_no) for r in sorted(indexed, key=lambda r: r["index"])] == brute
+    for numbered in (add_row_index(df, ["file_name", "line_no"]), add_line_index(df, "file_name", "line_no", block_lines=70)):
+        indexed = sorted(numbered.collect(), key=lambda r: r["index"])
+        assert [r["index"] for r in indexed] == list(range(len(rows)))
+        assert [(r.file_name, r.line_no) for r in indexed] == sorted(rows)
 
 
 def _line_rows(spark, files):

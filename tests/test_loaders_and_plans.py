@@ -66,7 +66,9 @@ def test_weather_windows_are_fetched_archived_and_flattened(spark, scratch_dir):
         with open(local, "w") as f:
             json.dump(body, f)
     lake = Lake.open(spark, "weather_fetch")
+    pipelines.land_weather_replies(requests, lake)
     archive = pipelines.land_weather_replies(requests, lake)
+    assert lake_io.read_reply_archive(spark, lake.raw("weather_replies")).count() == 4
     assert sorted((r.requested_start, r.status_code) for r in archive.collect()) == [
         ("2023-01-01", 200), ("2023-02-01", 200)]
     replies = archive.select("fetch_id", "requested_start", "status_code", F.decode("content", "UTF-8").alias("body"))

@@ -10,6 +10,7 @@ from farelake import specs
 from farelake.lake import Lake
 from farelake.plans import pipelines
 from farelake.sources import files, remote
+from farelake.sources.landing import Landing
 
 
 def _write(path, text, compress=False):
@@ -93,3 +94,15 @@ def test_month_windows_and_request_urls(spark):
     assert "start_date=2023-02-01&end_date=2023-02-28" in urls.url
     assert "daily=temperature_2m_max,temperature_2m_min,precipitation_sum,windspeed_10m_max" in urls.url
     assert "timezone=America/New_York" in urls.url
+
+
+def test_month_from_csv_files_equals_month_from_their_lines(spark, scratch_dir, sf001):
+    land = Landing.under(spark, sf001)
+    lines = land.trip_csv_lines().orderBy("file_name", "line_no").toPandas()
+    paths = [_write(os.path.join(scratch_dir, f"{i}.csv.gz"), "\n".join(part.line) + "\n", compress=True)
+             for i, (_, part) in enumerate(lines.groupby("file_name"))]
+    lake = Lake.open(spark, "csv_files")
+    from_files = pipelines.process_csv_files(lake, "2023-01", paths)
+    from_lines = pipelines.process_csv_month(land, lake, "2023-01")
+    assert from_files.dtypes == from_lines.dtypes and from_files.count() > 0
+    assert from_files.exceptAll(from_lines).isEmpty() and from_lines.exceptAll(from_files).isEmpty()
