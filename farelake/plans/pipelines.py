@@ -25,7 +25,7 @@ from farelake.operators.filters import day_bounds, month_window
 from farelake.plans import enrich, ingest
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
-from farelake.sources.files import read_csv_typed
+from farelake.sources.files import read_csv_typed, read_parquet_cells
 from farelake.sources.landing import Landing
 from farelake.sources.remote import fetch_urls, fetch_weather_replies, reply_id
 
@@ -59,14 +59,16 @@ def archive_csv_month(land: Landing, lake: Lake) -> DataFrame:
     return lake_io.archive_lines(land.trip_csv_lines(), lake.raw("trip_csv_files"))
 
 
-def archive_parquet_month(land: Landing, lake: Lake, month: str) -> None:
-    """Keep a Parquet delivery month's rows as delivered under ``raw/trip_records/file_month=M``."""
-    delivered = land.trip_records().where(F.col(specs.DELIVERY_MONTH) == month)
-    lake_io.write_raw_rows(delivered, lake.raw("trip_records"), specs.DELIVERY_MONTH)
+def archive_parquet_months(land: Landing, lake: Lake, months: Sequence[str]) -> None:
+    """Keep the landed files that hold trips of ``months`` byte for byte under ``raw/trip_record_files``."""
+    files = land.trip_record_files(months)
+    if files:
+        lake_io.archive_stored_files(lake.spark, land.trip_records_path, lake.raw("trip_record_files"), files=files)
 
 
 def archive_zones(land: Landing, lake: Lake) -> None:
-    land.zone_lookup().write.mode("overwrite").parquet(lake.raw("zone_lookup"))
+    """Keep the landed zone lookup byte for byte under ``raw/zone_lookup_files``."""
+    lake_io.archive_stored_files(lake.spark, land.zone_lookup_path, lake.raw("zone_lookup_files"))
 
 
 def archive_replies(land: Landing, lake: Lake) -> DataFrame:
@@ -102,6 +104,17 @@ def process_parquet_month(land: Landing, lake: Lake, month: str) -> DataFrame:
     return out
 
 
+def process_fetched_month(lake: Lake, dataset: str, month: str, names: Sequence[str]) -> DataFrame:
+    """Like :func:`process_parquet_month`, from the fetched Parquet files ``names`` in ``raw/<dataset>``."""
+    counts = StageCounts(month)
+    files = lake_io.read_chunks(lake.spark, lake.raw(dataset)).where(F.col("name").isin(list(names)))
+    delivered = counts.read(read_parquet_cells(files, specs.TRIP_LANDING_TYPES))
+    kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered, add_absent=False), month))
+    out = lake_io.write_processed(kept, lake.processed("trips", month))
+    counts.log()
+    return out
+
+
 def process_zones(land: Landing, lake: Lake) -> DataFrame:
     return lake_io.write_processed(ingest.zone_lookup(land.zone_lookup()), lake.processed("zones"))
 
@@ -152,7 +165,7 @@ def full_refresh(land: Landing, lake: Lake, months: Sequence[str], csv_months: S
     archives = [lambda: archive_zones(land, lake), lambda: archive_replies(land, lake)]
     if any(m in csv_months for m in months):
         archives.append(lambda: archive_csv_month(land, lake))
-    archives += [(lambda m=m: archive_parquet_month(land, lake, m)) for m in months if m not in csv_months]
+    archives.append(lambda: archive_parquet_months(land, lake, [m for m in months if m not in csv_months]))
     processed = [(lambda m=m: process_month(land, lake, m, csv_months)) for m in months]
     results = run_concurrently(*archives, *processed, lambda: process_zones(land, lake),
                                lambda: process_weather(land, lake, months))
@@ -170,7 +183,7 @@ def incremental_append(land: Landing, lake: Lake, month: str) -> DataFrame:
     running it twice duplicates the month's trips and weather days.
     """
     _, _, trips, weather = run_concurrently(
-        lambda: archive_parquet_month(land, lake, month), lambda: archive_replies(land, lake),
+        lambda: archive_parquet_months(land, lake, [month]), lambda: archive_replies(land, lake),
         lambda: process_parquet_month(land, lake, month), lambda: process_weather(land, lake, [month]))
     tables.append_add_fields(trips, lake.table(TRIPS))
     tables.append_strict(weather, lake.table(WEATHER))
@@ -181,7 +194,7 @@ def append_replace_period(land: Landing, lake: Lake, month: str) -> DataFrame:
     """Like :func:`incremental_append`, but replacing the month's trip day partitions and weather
     days, so one run and any number of runs leave the same tables."""
     _, _, trips, weather = run_concurrently(
-        lambda: archive_parquet_month(land, lake, month), lambda: archive_replies(land, lake),
+        lambda: archive_parquet_months(land, lake, [month]), lambda: archive_replies(land, lake),
         lambda: process_parquet_month(land, lake, month), lambda: process_weather(land, lake, [month]))
     start, end = month_window(month)
     first, last = day_bounds(start, end)

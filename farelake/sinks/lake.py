@@ -16,6 +16,7 @@ import hashlib
 import sys
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,15 +136,15 @@ def file_checksums(chunks: DataFrame) -> DataFrame:
 def write_file_archive(chunks: DataFrame, names: DataFrame, path: str) -> DataFrame:
     """Archive files given as chunks, replacing only the files named in ``names``.
 
-    Chunks go to ``<path>/chunks`` and a manifest (length, SHA-256) to ``<path>/files``, both one
+    A file's chunks are written by many tasks; only its hash needs them in order. Chunks go to ``<path>/chunks`` and a manifest (length, SHA-256) to ``<path>/files``, both one
     directory per file name with dynamic partition overwrite. The manifest is hashed from the
     chunks as written, so it always describes the stored bytes; a rerun after a stop rewrites both.
     """
     spark = chunks.sparkSession
-    (chunks.select("chunk", "first_line", "content", "name").repartition("name")
+    (chunks.select("chunk", "first_line", "content", "name").repartition("name", "chunk")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("name").parquet(f"{path}/chunks"))
-    written = read_chunks(spark, path).join(F.broadcast(names.select("name").distinct()), "name", "left_semi")
+    written = read_chunks(spark, path).join(bounded_broadcast(names.select("name").distinct()), "name", "left_semi")
     (file_checksums(written).repartition("name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("name").parquet(f"{path}/files"))
@@ -156,16 +157,22 @@ def archive_lines(lines: DataFrame, path: str, file_col: str = "file_name") -> D
     return write_file_archive(chunks_from_lines(lines, file_col=file_col), names, path)
 
 
-def archive_stored_files(spark: SparkSession, source: str, path: str, glob: str | None = None) -> DataFrame:
-    """Archive files already in storage byte for byte (Spark's ``binaryFile`` source), named by
-    their file name. Each file is read into one cell, so a single file is bounded by 2 GB."""
+def archive_stored_files(spark: SparkSession, source: str, path: str, glob: str | None = None,
+                         files: Sequence[str] | None = None) -> DataFrame:
+    """Archive files already in storage byte for byte (Spark's ``binaryFile`` source).
+
+    ``source`` is a file, archived by its name, or a folder, whose files are archived by their path
+    below it; ``files`` picks some of these by full path. Each file is read into one cell, so a
+    single file is bounded by 2 GB.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stored = reader.load(source).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), "content")
-    names = spark.read.format("binaryFile").option("pathGlobFilter", glob or "*").load(source).select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
-    return write_file_archive(chunks_from_files(stored), names, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source)
+    base = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    name = F.when(F.col("path") == base, folder.getName()).otherwise(F.substring("path", len(base) + 2, 1 << 30))
+    stored = reader.load(source if files is None else list(files)).select(name.alias("name"), "content")
+    return write_file_archive(chunks_from_files(stored), stored.select("name"), path)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -245,9 +252,3 @@ def write_reply_archive(archive: DataFrame, path: str) -> DataFrame:
 def read_reply_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPLY_ARCHIVE_SCHEMA).parquet(path).select(
         "fetch_id", "status_code", "requested_start", "requested_end", "length", "sha256", "content")
-
-
-def write_raw_rows(df: DataFrame, path: str, partition_col: str) -> None:
-    """Keep delivered rows as they are, replacing only the partitions (e.g. months) written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))

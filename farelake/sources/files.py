@@ -11,9 +11,11 @@ integers are often written as ``1.0``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,33 @@ def read_parquet(spark: SparkSession, paths) -> DataFrame:
     return spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
 
 
+#: Arrow types of the column types that :func:`read_parquet_cells` can return.
+ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+
+
+def read_parquet_cells(files: DataFrame, types: Mapping[str, T.DataType], content_col: str = "content") -> DataFrame:
+    """The rows of Parquet files that are held as binary cells, such as fetched or archived ones.
+
+    Columns are matched by name, ignoring case, and cast to ``types``; one that a file lacks is null
+    there, others are not read. A task goes through its files batch by batch.
+    """
+    schema = pa.schema([(name, ARROW_TYPES[t.simpleString()]) for name, t in types.items()])
+
+    def rows(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cells:
+            for cell in batch.column(0):
+                file = pq.ParquetFile(pa.BufferReader(cell.as_buffer()))
+                stored = {name.lower(): name for name in file.schema_arrow.names}
+                found = {f.name: stored[f.name.lower()] for f in schema if f.name.lower() in stored}
+                for part in file.iter_batches(columns=list(found.values())):
+                    columns = [part.column(found[f.name]).cast(f.type) if f.name in found else pa.nulls(len(part), f.type)
+                               for f in schema]
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    wanted = T.StructType([T.StructField(name, t) for name, t in types.items()])
+    return files.where(F.col(content_col).isNotNull()).select(content_col).mapInArrow(rows, wanted)
+
+
 def read_json_documents(spark: SparkSession, paths, schema: T.StructType, member: str | None = None) -> DataFrame:
     """One JSON document per file (``multiLine``), optionally taking one nested member's fields."""
     docs = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(paths)

@@ -7,9 +7,14 @@ of the daily weather API (``weather_replies``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake import specs
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,11 @@ class Landing:
     def trip_records(self) -> DataFrame:
         return self.spark.read.parquet(self.trip_records_path)
 
+    def trip_record_files(self, months: Sequence[str]) -> list[str]:
+        """Paths of the landed files that hold trips delivered for ``months``."""
+        held = self.trip_records().where(F.col(specs.DELIVERY_MONTH).isin(list(months)))
+        return sorted(unquote(r[0]) for r in held.select("_metadata.file_path").distinct().collect())
+
     def trip_csv_lines(self) -> DataFrame:
         return self.spark.read.parquet(self.trip_csv_lines_path)
 

@@ -3,12 +3,15 @@ import gzip
 import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from farelake import specs
 from farelake.lake import Lake
 from farelake.plans import pipelines
+from farelake.sinks import lake as lake_io
 from farelake.sources import files, remote
 from farelake.sources.landing import Landing
 
@@ -106,3 +109,35 @@ def test_month_from_csv_files_equals_month_from_their_lines(spark, scratch_dir,
     from_lines = pipelines.process_csv_month(land, lake, "2023-01")
     assert from_files.dtypes == from_lines.dtypes and from_files.count() > 0
     assert from_files.exceptAll(from_lines).isEmpty() and from_lines.exceptAll(from_files).isEmpty()
+
+
+def test_fetched_parquet_files_are_read_as_trips(spark, scratch_dir):
+    # Two made-up deliveries: names differ in case, types in width, and the first lacks the fee.
+    when = [dt.datetime(2023, 2, 1, 8), dt.datetime(2023, 3, 1)]
+    first = pa.table({"vendorid": pa.array([1, 2], pa.int32()), specs.PICKUP: pa.array(when, pa.timestamp("ms")),
+                      "passenger_count": pa.array([3, None], pa.int64()), "note": ["a", "b"]})
+    second = pa.table({"VendorID": [None], specs.PICKUP: pa.array(when[:1], pa.timestamp("us")), "Airport_fee": [1.25]})
+    for name, table in (("a.parquet", first), ("b.parquet", second), ("other.parquet", first)):
+        pq.write_table(table, os.path.join(scratch_dir, name))
+    urls = spark.createDataFrame([(f"file://{scratch_dir}/{n}.parquet",) for n in ("a", "b", "other")], "url string")
+    lake = Lake.open(spark, "fetched_trips")
+    pipelines.land_remote_files(urls, lake, "trip_files")
+    trips = pipelines.process_fetched_month(lake, "trip_files", "2023-02", ["a.parquet", "b.parquet"])
+    got = trips.select("VendorID", specs.PICKUP, "passenger_count", "airport_fee").orderBy("VendorID").collect()
+    assert [tuple(r) for r in got] == [(0, when[0], 0, 1.25), (1, when[0], 3, None)]
+
+
+def test_landed_files_of_a_month_are_archived_byte_for_byte(spark, scratch_dir):
+    landed = os.path.join(scratch_dir, "landing zone", "trip_records.parquet")
+    for month, name in (("2023-02", "day=1/one.parquet"), ("2023-02", "day=2/one.parquet"), ("2023-03", "day=2/two.parquet")):
+        path = os.path.join(landed, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(pa.table({"file_month": [month], "VendorID": [len(name)]}), path)
+    land = Landing(spark, landed, "", os.path.join(landed, "day=2", "two.parquet"), "")
+    lake = Lake.open(spark, "landed_files")
+    pipelines.archive_parquet_months(land, lake, ["2023-02"])
+    pipelines.archive_zones(land, lake)
+    for dataset, below, names in (("trip_record_files", "", ["day=1/one.parquet", "day=2/one.parquet"]),
+                                  ("zone_lookup_files", "day=2", ["two.parquet"])):
+        rows = {r.name: bytes(r.content) for r in lake_io.read_file_archive(spark, lake.raw(dataset)).collect()}
+        assert rows == {n: open(os.path.join(landed, below, n), "rb").read() for n in names}
