@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import bounded_broadcast
+
 from .contamination import benchmark_overlap
 from .language import LanguageModel
-from .mixture import row_key, with_draws, word_count
+from .mixture import MAX_BROADCAST_ROWS, mix_sources, with_targets, word_count
 from .personal import KINDS, personal_spans, train
 from .quality import document_quality
 from .shards import shard_of, write_shards
@@ -114,11 +116,19 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with the words that a mixture of all sources takes from each."""
-    docs = read(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", row_key("doc_id", "text").alias("key"), word_count(F.col("text")).alias("size"))
-    mixed = with_draws(written(sized, "sized"), SOURCE_WEIGHTS, MIXTURE_SHARE)
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "source")
+    """Documents with the words that a mixture of all sources takes from each, counted in the stored mixture."""
+    docs = read(spark, folder, "documents").withColumn("row_hash", F.xxhash64("source", "doc_id", "text"))
+    mixed = written(mix_sources(docs, "doc_id", "text", "source", SOURCE_WEIGHTS, MIXTURE_SHARE), "mixture")
+    sized = written(docs.select("doc_id", "source", "row_hash", word_count(F.col("text")).alias("size")), "sized")
+
+    # Equal rows are taken equally often, so each has its part of their rows in the mixture.
+    rows = mixed.select("row_hash", F.lit(1).alias("taken"), F.lit(0).alias("given"))
+    rows = rows.unionAll(sized.select("row_hash", F.lit(0), F.lit(1)))
+    repeats = rows.groupBy("row_hash").agg((F.sum("taken") / F.sum("given")).cast("long").alias("repeats"))
+    goals = with_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), SOURCE_WEIGHTS, MIXTURE_SHARE)
+    goals = bounded_broadcast(written(goals, "targets").withColumnRenamed("source", "of"), MAX_BROADCAST_ROWS)
+    found = sized.join(repeats, "row_hash").join(goals, F.col("source").eqNullSafe(F.col("of")))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

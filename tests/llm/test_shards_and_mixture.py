@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import mixture, shards
+from farelake.llm import jobs, mixture, shards
 
 
 def plain_targets(sizes, weights, share):
@@ -69,6 +69,26 @@ def test_mixture_meets_targets_and_repeats(spark, monkeypatch):
     assert mixture.mix_sources(docs.limit(0), "doc_id", "text", "source", (3, 1, 2), 1.5).count() == 0
 
 
+def test_words_taken_are_those_in_the_stored_mixture(spark, monkeypatch, scratch_dir):
+    docs = corpus(spark, 600).unionByName(corpus(spark, 20))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    stored = {}
+
+    def keep(df, name):
+        return stored.setdefault(name, mixture.written(df, name))
+
+    monkeypatch.setattr(jobs, "written", keep)
+    found = jobs.source_mixture(spark, scratch_dir).collect()
+    assert len(found) == 620
+    words = Counter()
+    for r in stored["mixture"].select("doc_id", mixture.word_count(F.col("text")).alias("n")).collect():
+        words[r.doc_id] += r.n
+    taken = Counter()
+    for r in found:
+        taken[r.doc_id] += r.taken
+    assert +taken == +words and sum(words.values()) > 1.4 * sum(r["size"] for r in found)
+
+
 def test_splitting_tree_deals_exact_shares(spark):
     units = spark.range(103).select(F.lit("s").alias("source"), F.col("id").alias("block"), F.lit(1).alias("turn"))
     for n in (1, 3, 8):
