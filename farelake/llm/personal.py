@@ -71,9 +71,12 @@ def plain_spans(text: str) -> list[Span]:
 #: What may be personal data, by kind; a stretch of text can be proposed as several kinds.
 _PROPOSALS = (
     ("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+\s?(?:@|[(\[{]at[)\]}])\s?[\w-]{1,63}(?:\s?(?:\.|[(\[{]dot[)\]}])\s?[\w-]{2,63}){1,5}", re.I)),
-    ("ip", re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){2,7}:?[0-9A-Fa-f]{1,4}(?![\w:])")),
+    ("ip", re.compile(r"(?<![\w:.])(?:H(?::H){0,6}::(?:H(?::H){0,6})?|::H(?::H){0,6}|(?:H:){2,7}H)(?![\w:])".replace("H", "[0-9A-Fa-f]{1,4}"))),
     ("card", re.compile(r"(?<![\w.+-])[0-9]{4}(?:[\x20./-]{1,3}[0-9]{2,6}){2,4}(?!\w)")),
-    ("phone", re.compile(r"(?<![\w.+/-])[(]?[0-9]{2,5}[)]?(?:[\x20./-]{1,3}[0-9]{2,5}){1,4}(?![\w/])")),
+    # Groups of digits, of which the first is short, or one long group; a number after that is another.
+    ("phone", re.compile(
+        r"(?<![\w+/-])(?<![0-9]\.)(?:[(]?[0-9]{1,6}[)]?(?:(?:(?<=[)])|[\x20./-])[\x20./-]{0,2}[(]?[0-9]{2,12}[)]?){1,5}|[0-9]{6,15})(?![\w/])"
+    )),
 )
 
 #: Words that announce each kind, and words that announce other numbers, in a few languages.
@@ -100,7 +103,7 @@ class Proposal:
 def proposals(text: str) -> list[Proposal]:
     """Everything in ``text`` that may be personal data, with what the trees judge it by."""
     found = []
-    if not re.search(r"[0-9@(\[{]", text):
+    if not re.search(r"[0-9@(\[{]|::", text):
         return found
     for kind, pattern in _PROPOSALS:
         for m in pattern.finditer(text):
@@ -111,7 +114,7 @@ def proposals(text: str) -> list[Proposal]:
                 float(KINDS.index(kind)), float(len(value)), float(len(digits)), float(len(groups)), float(max(sizes)), float(min(sizes)),
                 float(sizes[0]), float(sizes[-1]), float(value.count("-")), float(value.count(".")), float(value.count("/")), float(value.count(" ")),
                 float(value.count(":")), float("(" in value), float("@" in value), float(groups[:1] > ["1900"] and groups[:1] < ["2100"] and sizes[0] == 4),
-                float(12 <= len(digits) <= 19 and _luhn(digits)), *(float(bool(cue.search(before))) for cue in _CUES),
+                float(12 <= len(digits) <= 19 and _luhn(digits)), float("::" in value), float(digits[:1] == "0"), *(float(bool(cue.search(before))) for cue in _CUES),
             ]))
     return found
 
@@ -130,10 +133,12 @@ def _phrases(n: int, seed: int) -> Iterator[tuple[str, str | None]]:
 
     shapes = {
         "email": ("wwww@wwwwww.ww", "wwww.wwww (at) wwwwww (dot) www", "wwww[at]wwwww.www", "www99 [at] wwww [dot] ww", "wwww {at} wwwwww.www"),
-        "ip": ("hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "hhhh:hhh::hhhh", "hhhh:hhhh:hh::h"),
-        "phone": ("(999) 999-9999", "999-999-9999", "999.999.9999", "0999 9999999"[:9] + "999", "(099) 9999 9999", "099/999 99 99", "099 99 99 99 99"),
+        "ip": ("hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh:hhhh", "hhhh:hhh::hhhh", "hhhh:hhhh:hh::h", "fe80::h", "fe80::hhhh:hhhh:hhhh:hhhh", "2001:db8::hhhh:hhh:hhhh"),
+        "phone": ("(999) 999-9999", "999-999-9999", "999.999.9999", "0999 9999999"[:9] + "999", "(099) 9999 9999", "099/999 99 99", "099 99 99 99 99",
+                  "9999999999", "09999999999", "(099) 9999999", "0199 99999999", "099 9999999", "(999)999-9999", "1-999-999-9999", "0999/999999"),
         None: ("2099-09-09", "09/09/1999", "19.09.2099", "1999-2009", "99.99", "9.99.999", "999-9-99-999999-9", "9999 9999", "99 999", "999 999 999", "99:99:99",
-               "9999 9999 9999 9999", "9999-999999-99", "99-99", "99.999.999", "9999/99/99", "99 99 99", "999-99", "wwww(at)99", "9:99:99"),
+               "9999 9999 9999 9999", "9999-999999-99", "99-99", "99.999.999", "9999/99/99", "99 99 99", "999-99", "wwww(at)99", "9:99:99",
+               "9999999999", "99999999", "999999", "9999 99999999", "9 999 999", "9999999999999", "20990909", "add::bad", "9::9", "99::9"),
     }
     words = "the and was for our see new old with paid made some text more".split()
     cues = {

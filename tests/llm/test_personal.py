@@ -54,6 +54,21 @@ def test_trees_add_loosely_written_data_and_leave_the_rest(spark):
     assert not any(found[i].plain or found[i].added for i in (0, 1, 5, 6, 7, 8))
 
 
+def test_undivided_phones_and_short_ip_addresses_are_added(spark):
+    # All numbers and addresses are made up for the test.
+    cases = [
+        ("please call 5551234567 12 times", "phone", "5551234567"), ("phone: (030) 1234567 or mail", "phone", "(030) 1234567"),
+        ("mobile 0151 23456789 after six", "phone", "0151 23456789"), ("call (212)555-0187 now", "phone", "(212)555-0187"),
+        ("the host fe80::1 is down", "ip", "fe80::1"), ("server 2001:db8::8a2e:370:7334 replied", "ip", "2001:db8::8a2e:370:7334"),
+        ("order 5551234567 has shipped", None, None), ("invoice 2024 23456789 is paid", None, None), ("total 1 234 567 since 20240517", None, None),
+        ("every item of text 1::2 and add::bad", None, None),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(cases)], "id int, text string")
+    found = {r.id: r.s.added for r in df.select("id", personal.personal_spans(F.col("text"), personal.train(spark)).alias("s")).collect()}
+    shown = [[(s.kind, text[s.start : s.end]) for s in found[i]] for i, (text, *_) in enumerate(cases)]
+    assert shown == [[(kind, value)] if kind else [] for _, kind, value in cases]
+
+
 def test_trees_are_right_on_phrases_they_never_saw(spark):
     trees = personal.train(spark)
     right = wrong = missed = 0
