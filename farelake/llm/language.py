@@ -2,11 +2,12 @@
 
 A text becomes a TF-IDF vector of its letter n-grams. Each language has several centroids, found by
 clustering labelled texts, and a text gets the language of the centroid it is closest to by cosine.
-A text that is further from all centroids than labelled texts ever are is rejected.
+A text that is much further from all centroids than nearly all labelled texts are is rejected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,7 +28,12 @@ SAMPLE_TEXTS = 400
 
 CLUSTERS = 4
 
-#: A text is rejected if its cosine is below this part of the lowest among its cluster's sample.
+#: A labelled text counts only if this part of its language's sample resembles it. So a few texts with
+#: a wrong label, or in none, shape neither the centroids nor the limits.
+ALIKE = 0.05
+
+#: A text is rejected if its closeness is below :data:`SLACK` times this quantile of its language's sample.
+LOW = 0.02
 SLACK = 0.4
 
 #: Characters that are turned into n-grams at a time.
@@ -66,6 +72,21 @@ def _vectors(texts: pd.Series, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found / np.linalg.norm(found, axis=1, keepdims=True), some
 
 
+def _attainable(centroids: np.ndarray) -> np.ndarray:
+    """The highest cosine with each centroid that a text of 1, 2, ... different n-grams can have.
+
+    Short texts have low cosines with any centroid, so closeness is the cosine as a part of this.
+    """
+    return np.sqrt(np.cumsum(np.sort(centroids**2, axis=1)[:, ::-1], axis=1))
+
+
+def _closeness(vectors: np.ndarray, centroids: np.ndarray, attainable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest centroid of each vector, the cosine with it and the closeness to it."""
+    cosines = vectors @ centroids.T
+    nearest, best = cosines.argmax(1), cosines.max(1)
+    return nearest, best, best / attainable[nearest, np.count_nonzero(vectors, axis=1) - 1]
+
+
 def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     docs, total = np.zeros(DIMENSIONS, np.int64), 0
     for batch in batches:
@@ -84,6 +105,8 @@ def _cluster(idf: np.ndarray):
         vectors, _ = _vectors(sample.sort_values("draw")["text"], idf)
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "reach": []}, dtype=object)
+        alike = np.sort(vectors @ vectors.T, axis=1)[:, -math.ceil(ALIKE * len(vectors))]
+        vectors = vectors[alike >= np.median(alike) / 2]
         centroids = vectors[:CLUSTERS].copy()
         for _ in range(10):
             centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
@@ -91,18 +114,16 @@ def _cluster(idf: np.ndarray):
             sizes = np.bincount(nearest)
             centroids = np.array([vectors[nearest == c].mean(0) for c in np.flatnonzero(sizes * 20 >= len(vectors))])
         centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-        close = vectors @ centroids.T
-        nearest = close.argmax(1)
-        used = np.unique(nearest)
-        reach = [float(close[nearest == c, c].min()) for c in used]
-        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": list(centroids[used]), "reach": reach})
+        nearest, _, close = _closeness(vectors, centroids, _attainable(centroids))
+        reach = float(np.quantile(close, LOW))
+        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": list(centroids[np.unique(nearest)]), "reach": reach})
 
     return run
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids with the language and the lowest accepted cosine of each."""
+    """Unit centroids with the language and the lowest accepted closeness of each."""
 
     idf: np.ndarray
     langs: list[str]
@@ -133,7 +154,7 @@ class LanguageModel:
         sample = rows.withColumn("draw", draw).where(F.pmod("draw", F.lit(1 << 30)) < part * (1 << 30))
         sample = sample.dropDuplicates(["lang", "draw"])
         fitted = sample.groupBy("lang").applyInPandas(_cluster(idf), "lang string, centroid array<float>, reach double")
-        found = sorted(fitted.collect(), key=lambda r: (r["lang"], r["reach"]))
+        found = sorted(fitted.collect(), key=lambda r: (r["lang"], r["centroid"]))
         return cls(
             idf, [r["lang"] for r in found],
             np.array([r["centroid"] for r in found], np.float32).reshape(-1, DIMENSIONS),
@@ -160,6 +181,7 @@ class LanguageModel:
 def text_model(model: LanguageModel):
     """The function that identifies a series of texts."""
     langs = np.array([*model.langs, UNKNOWN], object)  # [-1] is UNKNOWN
+    attainable = _attainable(model.centroids)
 
     def run(texts: pd.Series) -> pd.DataFrame:
         vectors, some = _vectors(texts, model.idf)
@@ -167,10 +189,9 @@ def text_model(model: LanguageModel):
         if not model.langs:
             rejected = ~some
         elif len(vectors):
-            close = vectors @ model.centroids.T
-            best[some] = close.argmax(1)
-            score[some] = close.max(1).clip(0, 1)
-            rejected[some] = score[some] < model.limits[best[some]]
+            best[some], cosine, close = _closeness(vectors, model.centroids, attainable)
+            score[some] = cosine.clip(0, 1)
+            rejected[some] = close < model.limits[best[some]]
         return pd.DataFrame({"lang": langs[best], "score": score, "rejected": rejected})
 
     return run

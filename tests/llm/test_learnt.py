@@ -27,6 +27,17 @@ def test_languages_of_unseen_documents(spark, docs):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_a_few_wrong_labels_admit_no_other_language(spark, docs):
+    for lang in ("es", "fr"):
+        seen, other = F.col("doc_id") % 2 == 0, F.col("lang") == lang
+        wrong = docs.where(other & (F.col("doc_id") % 25 == 0)).withColumn("lang", F.lit("en"))
+        model = LanguageModel.fit(docs.where(seen & ~other).unionByName(wrong), "text", "lang")
+        found = docs.where(~seen).select("lang", F.length("text").alias("n"), model.identify(F.col("text"))["rejected"].alias("no")).toPandas()
+        foreign = found[found.lang == lang]
+        assert foreign.no.mean() > 0.97 and foreign[foreign.n > 4000].no.mean() > 0.97
+        assert found[found.lang != lang].no.mean() < 0.002
+
+
 def test_languages_without_labels(spark):
     df = spark.createDataFrame([("some text", None), ("12", None), (None, "en")], "t string, l string")
     for rows in (df.where("t is not null"), df.limit(0)):
