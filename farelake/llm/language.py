@@ -135,7 +135,7 @@ class LanguageModel:
         """Fit on the rows of ``labelled`` whose ``lang`` isn't null.
 
         How many texts have an n-gram is counted over all rows; the centroids are fitted on about
-        :data:`SAMPLE_TEXTS` texts of each language, chosen by a hash of the text. Without labelled
+        :data:`SAMPLE_TEXTS` different texts of each language, chosen by a hash of the text. Without labelled
         rows there are no centroids: every text is then ``und``, and only texts without letters are
         rejected.
         """
@@ -146,12 +146,13 @@ class LanguageModel:
         idf = np.full(DIMENSIONS, np.log(1 + total) + 1)
         idf[list(docs)] = np.log((1 + total) / (1 + np.array(list(docs.values())))) + 1
 
-        sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+        draw = F.xxhash64(F.lit("sample"), "text")
+        drawn = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", draw)
+        sizes = {r["lang"]: r["n"] for r in drawn.groupBy("lang").agg(F.count_distinct("draw").alias("n")).collect()}
         if not sizes:
             return cls(idf, [], np.empty((0, DIMENSIONS), np.float32), np.empty(0))
         part = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, SAMPLE_TEXTS / n)]), F.col("lang"))
-        draw = F.xxhash64(F.lit("sample"), "text")
-        sample = rows.withColumn("draw", draw).where(F.pmod("draw", F.lit(1 << 30)) < part * (1 << 30))
+        sample = drawn.where(F.pmod("draw", F.lit(1 << 30)) < part * (1 << 30))
         sample = sample.dropDuplicates(["lang", "draw"])
         fitted = sample.groupBy("lang").applyInPandas(_cluster(idf), "lang string, centroid array<float>, reach double")
         found = sorted(fitted.collect(), key=lambda r: (r["lang"], r["centroid"]))

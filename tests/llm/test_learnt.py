@@ -38,6 +38,15 @@ def test_a_few_wrong_labels_admit_no_other_language(spark, docs):
         assert found[found.lang != lang].no.mean() < 0.002
 
 
+def test_copies_crowd_out_no_text_of_a_small_language(spark, docs):
+    few = docs.where("lang = 'es'").orderBy("doc_id").limit(130).select("doc_id", "text", "lang").toPandas()
+    known = spark.createDataFrame(few[:30]).unionByName(docs.where("lang = 'en' and doc_id % 5 = 0").select("doc_id", "text", "lang"))
+    copies = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("hola").alias("text"), F.lit("es").alias("lang"))
+    model = LanguageModel.fit(known.unionByName(copies), "text", "lang")
+    found = spark.createDataFrame(few[30:]).select(model.identify(F.col("text")).alias("f")).collect()
+    assert sum(r.f.lang == "es" and not r.f.rejected for r in found) >= 97
+
+
 def test_languages_without_labels(spark):
     df = spark.createDataFrame([("some text", None), ("12", None), (None, "en")], "t string, l string")
     for rows in (df.where("t is not null"), df.limit(0)):
