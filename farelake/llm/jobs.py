@@ -17,8 +17,10 @@ from farelake.operators.joins import bounded_broadcast
 from .contamination import benchmark_overlap
 from .language import LanguageModel
 from .mixture import MAX_BROADCAST_ROWS, mix_sources, with_targets, word_count
+from .packing import packed, token_pieces
 from .personal import KINDS, personal_spans, train
 from .quality import document_quality
+from .resampling import resampled
 from .shards import shard_of, write_shards
 from .simhash import near_copies
 from .store import written
@@ -27,6 +29,9 @@ from .vectors import near_vectors
 
 SHARDS = 24
 
+#: Tokens of a training sequence, and the id that ends a document there.
+SEQUENCE_TOKENS, END_ID = 4096, 1
+
 #: Weights of the sources in alphabetical order, repeating.
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -149,3 +154,20 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     labels = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
     return document_quality(read(spark, folder, "documents"), "doc_id", "text", F.col("source"), F.col("lang"), labels)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents cut into token pieces and packed into training sequences, with each piece's place.
+
+    The tokenizer is the one of 49,000 pieces with word ends in the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = token_pieces(read(spark, folder, "documents"), "doc_id", "text", file.read(), END_ID, SEQUENCE_TOKENS)
+    places = packed(pieces.select("key", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+    return places.withColumnRenamed("key", "doc_id")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their likeness to the benchmark texts; the drawn twentieth is ranked."""
+    found = resampled(read(spark, folder, "documents"), "doc_id", "text", read(spark, folder, "benchmark"), "text")
+    return found.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", "rank")
