@@ -8,8 +8,10 @@ and offset the n-th piece of a length gets; numbering the pieces is all that run
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,8 @@ from .words import word_slices
 
 _AS_IS = bytes(range(256))
 
-#: Different words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Different words whose ids a Python worker remembers, and as many that it has met before those.
+REMEMBERED_WORDS = 300_000
 
 #: Token ids that a task returns at a time.
 RETURNED_IDS = 4 << 20
@@ -36,21 +38,39 @@ class _Ids(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word) or self._encoded(word)
         if len(self) >= REMEMBERED_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if text[-1] in ".,;:!?" and text[:-1].isalnum() and max(text) < "\u0130":
+            return self[word[:-1]] + self[word[-1:]]
+        if word.isalpha():  # letters from A to Z: nothing to normalise or to part
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.lower())]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _ids_by(tokenizer: str) -> _Ids:
+    """One memory for all tasks that a Python worker runs."""
+    return _Ids(Tokenizer.from_str(tokenizer))
+
 
 def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """The documents as pieces of at most ``capacity`` tokens: ``key, piece, start, length, ids``.
 
-    ``tokenizer`` is the content of a tokenizer file whose pre-tokenizer drops white space, so that words
-    can be encoded one by one. ``end_id`` ends each document; null and empty texts consist of it alone.
+    ``tokenizer`` is the content of a tokenizer file. It must lower-case texts, drop white space and
+    part letters from marks, so that words can be encoded one by one. ``end_id`` ends each document; null and empty texts consist of it alone.
     Only documents of more than ``capacity`` tokens are cut. ``key`` is the document's ``doc_id``,
     ``piece`` counts its pieces from 0, ``start`` is the number of its tokens before the piece, and
     ``ids`` holds the token ids, four bytes each, lowest byte first. Repeated rows are documents of
@@ -60,7 +80,7 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id
     size, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Ids(Tokenizer.from_str(shared.value))
+        known = _ids_by(shared.value)
         for batch in batches:
             rows, held = [], 0
             for key, one in zip(batch["key"], batch["text"]):
