@@ -8,10 +8,14 @@ really differ (empirical Bayes). A document's score joins its own evidence with
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import regex
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +24,9 @@ from .store import written
 #: Labelled documents the classifier is fitted on, about.
 SAMPLE_DOCS = 20_000
 
-#: The classifier chooses among so many of the most frequent words; rare ones only repeat its examples.
-WORDS = 4000
+#: The classifier chooses among the words of at least so many of these, and the most frequent if there
+#: are more than its memory has room for.
+LEAST_DOCS, WORDS = 8, 1 << 18
 
 #: It looks for words whose tie to the labels is significant; so many of these may be so by chance.
 FALSE_WORDS = 0.05
@@ -30,7 +35,31 @@ FALSE_WORDS = 0.05
 _LEAST = 1e-4
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
+#: Runs of letters, and runs of anything else but white space.
+_WORD = r"\p{L}+|[^\p{L} \t\n\x0B\f\r]+"
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """A logistic regression on which words a text has, and on how various they are."""
+
+    words: dict[str, float]
+    variety: float
+    intercept: float
+
+    def score(self, text: Column, variety: Column) -> Column:
+        """The probability that ``text`` is good."""
+        find, weight = regex.compile(_WORD).findall, self.words
+
+        @F.pandas_udf("double")
+        def of_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series([sum(weight.get(w, 0.0) for w in set(find(t.lower()))) for t in texts], dtype="float64")
+
+        return 1 / (1 + F.exp(-(of_words(text) + self.variety * variety + self.intercept)))
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> TextClassifier | None:
     """A classifier of the ``text`` of ``docs`` (``doc_id``, ``text``), or None without any label.
 
     ``labels`` has a ``doc_id`` and ``good`` (0 or 1). About :data:`SAMPLE_DOCS` of them are used,
@@ -45,17 +74,20 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     telling = UnivariateFeatureSelector(featuresCol="known", labelCol="label", outputCol="telling", selectionMode="fdr")
     telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_WORDS)
     stages = [
-        # Runs of letters, and runs of anything else but blanks.
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, minTokenLength=1),
-        CountVectorizer(inputCol="words", outputCol="known", vocabSize=WORDS, minDF=0.004, binary=True),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False, minTokenLength=1),
+        CountVectorizer(inputCol="words", outputCol="known", vocabSize=WORDS, minDF=LEAST_DOCS, binary=True),
         telling,
         VectorAssembler(inputCols=["telling", "variety"], outputCol="features"),
         LogisticRegression(maxIter=40, regParam=0.002),
     ]
     try:
-        return Pipeline(stages=stages).fit(sample.persist())
+        _, known, chosen, _, fitted = Pipeline(stages=stages).fit(sample.persist()).stages
     finally:
         sample.unpersist()
+    *weights, variety = fitted.coefficients.toArray().tolist()
+    vocabulary = known.vocabulary
+    words = {vocabulary[i]: w for i, w in zip(sorted(chosen.selectedFeatures), weights) if w}
+    return TextClassifier(words, variety, fitted.intercept)
 
 
 def _with_variety(docs: DataFrame) -> DataFrame:
@@ -104,7 +136,7 @@ def document_quality(docs: DataFrame, doc_id: str, text: str, host: Column, path
     if model is None:
         scored = rows.withColumn("text_score", F.lit(0.5))
     else:
-        scored = model.transform(_with_variety(rows)).withColumn("text_score", vector_to_array("probability")[1])
+        scored = _with_variety(rows).withColumn("text_score", model.score(F.col("text"), F.col("variety")))
     scored = written(scored.select("doc_id", "host", "path", "text_score"), "scored")
 
     # A label counts fully, the classifier's word by how sure it is.
