@@ -11,9 +11,10 @@ restores a complete state. Tables and the view live in the lake's database.
 from __future__ import annotations
 
 import logging
-import uuid
+import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from farelake.operators.filters import day_bounds, month_window
 from farelake.plans import enrich, ingest
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
-from farelake.sources.files import read_csv_typed, read_parquet_cells
+from farelake.sources.files import read_csv_by_header, read_parquet_cells
 from farelake.sources.landing import Landing
 from farelake.sources.remote import fetch_urls, fetch_weather_replies, reply_id
 
@@ -77,8 +78,13 @@ def archive_replies(land: Landing, lake: Lake) -> DataFrame:
 
 def process_csv_month(land: Landing, lake: Lake, month: str, lines: DataFrame | None = None) -> DataFrame:
     """Conform and window one CSV month and replace ``processed/trips/M``, counting rows read and kept."""
+    return process_csv_lines(lake, month, lines if lines is not None else land.trip_csv_lines())
+
+
+def process_csv_lines(lake: Lake, month: str, lines: DataFrame) -> DataFrame:
+    """Like :func:`process_csv_month`, from ``lines`` with their file and line number."""
     counts = StageCounts(month)
-    parsed = counts.read(ingest.parse_trip_csv(lines if lines is not None else land.trip_csv_lines()))
+    parsed = counts.read(ingest.parse_trip_csv(lines))
     kept = counts.kept(ingest.month_trips(ingest.conform_trips(parsed, add_absent=False), month))
     out = lake_io.write_processed(kept, lake.processed("trips", month))
     counts.log()
@@ -86,9 +92,15 @@ def process_csv_month(land: Landing, lake: Lake, month: str, lines: DataFrame |
 
 
 def process_csv_files(lake: Lake, month: str, paths: str | Sequence[str]) -> DataFrame:
-    """Like :func:`process_csv_month`, from the month's CSV files themselves, plain or gzip."""
+    """Like :func:`process_csv_month`, from the month's CSV files themselves, plain or gzip.
+
+    Each file is read by its own header. One without a header stops the job, by name, before anything is
+    written; the month's earlier processed rows then stay.
+    """
     counts = StageCounts(month)
-    delivered = counts.read(read_csv_typed(lake.spark, paths, specs.TRIP_CSV_DECLARED))
+    paths = [paths] if isinstance(paths, str) else paths
+    declared = {n: specs.TRIP_LANDING_TYPES[n] for n in specs.TRIP_CSV_DECLARED}
+    delivered = counts.read(read_csv_by_header(lake.spark, paths, declared, required=[specs.PICKUP]))
     kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered, add_absent=False), month))
     out = lake_io.write_processed(kept, lake.processed("trips", month))
     counts.log()
@@ -147,6 +159,21 @@ def replace_dimension(lake: Lake, name: str, df: DataFrame) -> None:
     tables.write_table(df, lake.table(name), lake.table_path(name))
 
 
+def publish_all(lake: Lake, periods: Sequence[DataFrame], zones: DataFrame, weather: DataFrame) -> DataFrame:
+    """Replace the trips, zones and weather tables and the enriched view; returns the view.
+
+    Everything is written before anything changes over, and the view never shows old beside new rows.
+    """
+    trips = tables.stacked_periods(periods)
+    versions = run_concurrently(
+        lambda: tables.stage_partitioned_table(trips, lake.table(TRIPS), lake.table_path(TRIPS), ts_col=specs.PICKUP,
+                                               day_col=specs.DAY_COLUMN, keys=specs.CLUSTER_KEYS),
+        lambda: tables.stage_table(zones, lake.table(ZONES), lake.table_path(ZONES)),
+        lambda: tables.stage_table(weather, lake.table(WEATHER), lake.table_path(WEATHER)))
+    tables.publish(lake.spark, versions, partial(enrich.enriched_view_sql, lake.table(VIEW)))
+    return lake.spark.table(lake.table(VIEW))
+
+
 def publish_view(lake: Lake) -> DataFrame:
     tables.create_view(lake.spark, enrich.enriched_view_sql(lake.table(VIEW), lake.table(TRIPS),
                                                             lake.table(ZONES), lake.table(WEATHER)))
@@ -170,10 +197,7 @@ def full_refresh(land: Landing, lake: Lake, months: Sequence[str], csv_months: S
     results = run_concurrently(*archives, *processed, lambda: process_zones(land, lake),
                                lambda: process_weather(land, lake, months))
     periods, zones, weather = results[len(archives):-2], results[-2], results[-1]
-    load_trip_periods(lake, periods)
-    replace_dimension(lake, ZONES, zones)
-    replace_dimension(lake, WEATHER, weather)
-    return publish_view(lake)
+    return publish_all(lake, periods, zones, weather)
 
 
 def incremental_append(land: Landing, lake: Lake, month: str) -> DataFrame:
@@ -244,7 +268,7 @@ def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> Da
 
     Returns the replies of this call; those of earlier ones stay in the archive.
     """
-    run = uuid.uuid4().hex
+    run = int(time.time())
     replies = fetch_weather_replies(requests, run, **fetch_options)
     archive = lake_io.write_reply_archive(lake_io.replies_archive(replies), lake.raw("weather_replies"))
     return archive.join(requests.select(reply_id(run).alias("fetch_id")), "fetch_id", "left_semi")

@@ -12,12 +12,16 @@ manifest of length and SHA-256, so no task ever has to hold a whole delivered fi
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import sys
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +179,15 @@ def archive_stored_files(spark: SparkSession, source: str, path: str, glob: str
     return write_file_archive(chunks_from_files(stored), stored.select("name"), path)
 
 
+def archive_named_files(spark: SparkSession, files: Mapping[str, str], path: str) -> DataFrame:
+    """Archive files already in storage byte for byte under names of their own, given by their paths."""
+    conf, hadoop_path = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path
+    qualified = [(hadoop_path(p).getFileSystem(conf).makeQualified(hadoop_path(p)).toString(), name) for p, name in files.items()]
+    names = spark.createDataFrame(qualified, "path string, name string")
+    stored = spark.read.format("binaryFile").load([p for p, _ in qualified]).join(bounded_broadcast(names), "path")
+    return write_file_archive(chunks_from_files(stored), names, path)
+
+
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHUNK_SCHEMA).parquet(f"{path}/chunks")
 
@@ -210,6 +223,24 @@ def lines_from_chunks(chunks: DataFrame) -> DataFrame:
     return exploded.select("file_name", (F.col("first_line") + F.col("_pos")).cast("bigint").alias("line_no"), "line")
 
 
+#: Lines of a compressed file that a task returns at a time.
+RETURNED_LINES = 100_000
+
+
+def lines_from_gzip(chunks: DataFrame) -> DataFrame:
+    """Like :func:`lines_from_chunks`, for gzip files; each is unpacked as a stream, never whole."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", newline="\n") as text:
+                    numbered = enumerate((line.removesuffix("\n") for line in text), 1)
+                    while some := list(islice(numbered, RETURNED_LINES)):
+                        yield pd.DataFrame({"file_name": name, "line_no": [n for n, _ in some], "line": [t for _, t in some]})
+
+    return chunks.select("name", "content").mapInPandas(unpack, "file_name string, line_no long, line string")
+
+
 def verify_archive(spark: SparkSession, path: str) -> None:
     """Raise unless every archived file's chunks hash to its stored length and SHA-256."""
     fresh = file_checksums(read_chunks(spark, path)).select(
@@ -252,3 +283,12 @@ def write_reply_archive(archive: DataFrame, path: str) -> DataFrame:
 def read_reply_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPLY_ARCHIVE_SCHEMA).parquet(path).select(
         "fetch_id", "status_code", "requested_start", "requested_end", "length", "sha256", "content")
+
+
+def verify_replies(spark: SparkSession, path: str) -> None:
+    """Raise unless every archived reply has its stored length and SHA-256."""
+    fresh = checksum_columns(F.col("content"))
+    same = F.coalesce((F.col("length") == fresh["length"]) & (F.col("sha256") == fresh["sha256"]), F.lit(False))
+    bad = read_reply_archive(spark, path).where(~same).select("fetch_id").limit(5).collect()
+    if bad:
+        raise ValueError(f"archived weather replies fail their checksum: {[r['fetch_id'] for r in bad]}")

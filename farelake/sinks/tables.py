@@ -6,16 +6,19 @@ statistics skip data for key filters. Before the write, rows are rebalanced by d
 ``rebalance`` hint: AQE gathers each day into few, well-sized tasks and splits a day that is too
 large for one task, so a hot day never becomes a straggler and no sampling pass is needed.
 
-Tables are external. Replacing one writes a new version folder below the table's path and then points
-the table at it, so a write that fails or is stopped leaves the old table as it was. Folders of
-earlier versions are left for the storage's retention rules to remove.
+Tables are external. Replacing one writes a new version folder below the table's path, registers it
+under another name with all its partitions, and then gives it the table's name. So a write that fails
+or is stopped leaves the old table as it was, and no reader meets a table that is being filled.
+:func:`publish` replaces several tables together with the view that joins them. Folders of earlier
+versions are left for the storage's retention rules to remove.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,29 +44,76 @@ def new_version(path: str) -> str:
     return f"{path}/version-{uuid.uuid4().hex}"
 
 
-def write_partitioned_table(df: DataFrame, table: str, path: str, *, ts_col: str, day_col: str,
-                            keys: Sequence[str]) -> None:
-    """Replace ``table`` with ``df``, partitioned by the day of ``ts_col`` and clustered by ``keys``."""
-    out = clustered_layout(with_day(df, ts_col, day_col), day_col, keys)
-    version = new_version(path)
-    out.write.partitionBy(day_col).parquet(version)
-    _register(df.sparkSession, table, version, out.schema, day_col)
-    _remember_layout(df.sparkSession, table, ts_col, day_col, keys)
+@dataclass(frozen=True)
+class Version:
+    """Complete content of a table that no table shows yet; ``layout`` as :func:`table_layout` has it."""
 
+    table: str
+    folder: str
+    schema: T.StructType
+    layout: tuple[str, str, Sequence[str]] | None = None
 
-def _register(spark: SparkSession, table: str, version: str, schema: T.StructType, day_col: str | None = None) -> None:
-    """Point ``table`` at the complete files in ``version``, whatever it held before."""
-    columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
-    partitions = f" PARTITIONED BY (`{day_col}`)" if day_col else ""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitions} LOCATION '{version}'")
-    if day_col:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
+def stage_partitioned_table(df: DataFrame, table: str, path: str, *, ts_col: str, day_col: str,
+                            keys: Sequence[str]) -> Version:
+    """Write what ``table`` is to hold, partitioned by the day of ``ts_col`` and clustered by ``keys``."""
+    out = clustered_layout(with_day(df, ts_col, day_col), day_col, keys)
+    version = Version(table, new_version(path), out.schema, (ts_col, day_col, tuple(keys)))
+    out.write.partitionBy(day_col).parquet(version.folder)
+    return version
+
+
+def stage_table(df: DataFrame, table: str, path: str) -> Version:
+    """Write what a plain, unpartitioned ``table`` is to hold."""
+    version = Version(table, new_version(path), df.schema)
+    df.write.parquet(version.folder)
+    return version
+
+
+def _register(spark: SparkSession, version: Version) -> str:
+    """A table of its own, with a name that is new, over the files of ``version``."""
+    name = f"{version.table[:-1]}__{uuid.uuid4().hex}`"
+    columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in version.schema.fields)
+    partitions = properties = ""
+    if version.layout:
+        ts_col, day_col, keys = version.layout
+        partitions = f" PARTITIONED BY (`{day_col}`)"
+        properties = (f" TBLPROPERTIES ('farelake.day_source' = '{ts_col}', 'farelake.day_column' = '{day_col}', "
+                      f"'farelake.cluster_keys' = '{','.join(keys)}')")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitions} LOCATION '{version.folder}'{properties}")
+    if version.layout:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return name
+
+
+def replace_table(spark: SparkSession, version: Version) -> None:
+    """Let the version's table show it, whatever the table held before."""
+    name = _register(spark, version)
+    spark.sql(f"DROP TABLE IF EXISTS {version.table}")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {version.table}")
+
+
+def publish(spark: SparkSession, versions: Sequence[Version], view_sql: Callable[..., str]) -> None:
+    """Replace tables and the view over them so that the view shows all of the old or all of the new.
+
+    ``view_sql`` gives the view's statement for the names of the tables, in the order of ``versions``. The
+    view first changes over, in one step, to tables of its own over the new files; it goes back to the
+    tables by their names when all of these are replaced. A run that is stopped in between leaves the
+    view whole, and running it again completes the rest.
+    """
+    shown = [_register(spark, version) for version in versions]
+    spark.sql(view_sql(*shown))
+    for version in versions:
+        replace_table(spark, version)
+    spark.sql(view_sql(*[version.table for version in versions]))
+    for name in shown:
+        spark.sql(f"DROP TABLE {name}")
 
-def _remember_layout(spark: SparkSession, table: str, ts_col: str, day_col: str, keys: Sequence[str]) -> None:
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('farelake.day_source' = '{ts_col}', "
-              f"'farelake.day_column' = '{day_col}', 'farelake.cluster_keys' = '{','.join(keys)}')")
+
+def write_partitioned_table(df: DataFrame, table: str, path: str, *, ts_col: str, day_col: str,
+                            keys: Sequence[str]) -> None:
+    """Replace ``table`` with ``df``, partitioned by the day of ``ts_col`` and clustered by ``keys``."""
+    replace_table(df.sparkSession, stage_partitioned_table(df, table, path, ts_col=ts_col, day_col=day_col, keys=keys))
 
 
 def table_layout(spark: SparkSession, table: str) -> tuple[str, str, list[str]] | None:
@@ -76,9 +126,7 @@ def table_layout(spark: SparkSession, table: str) -> tuple[str, str, list[str]]
 
 def write_table(df: DataFrame, table: str, path: str) -> None:
     """Replace a plain, unpartitioned table."""
-    version = new_version(path)
-    df.write.parquet(version)
-    _register(df.sparkSession, table, version, df.schema)
+    replace_table(df.sparkSession, stage_table(df, table, path))
 
 
 def _data_columns(spark: SparkSession, table: str) -> list[T.StructField]:
@@ -152,18 +200,22 @@ def _ddl_type(dtype: T.DataType) -> str:
     return "DOUBLE" if isinstance(dtype, T.NullType) else dtype.simpleString()
 
 
-def load_periods(periods: Sequence[DataFrame], table: str, path: str, *, ts_col: str, day_col: str,
-                 keys: Sequence[str]) -> None:
-    """Rebuild a table from ordered period batches in one write.
+def stacked_periods(periods: Sequence[DataFrame]) -> DataFrame:
+    """Ordered period batches as one frame.
 
     Later periods may add columns, which are null for the rows of earlier ones; a column that changes
-    its type raises before anything is written.
+    its type raises.
     """
     for n, batch in enumerate(periods[1:], 1):
         for earlier in periods[:n]:
             _check_types(batch, earlier.schema.fields)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), periods)
-    write_partitioned_table(rows, table, path, ts_col=ts_col, day_col=day_col, keys=keys)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), periods)
+
+
+def load_periods(periods: Sequence[DataFrame], table: str, path: str, *, ts_col: str, day_col: str,
+                 keys: Sequence[str]) -> None:
+    """Rebuild a table from ordered period batches in one write; see :func:`stacked_periods`."""
+    write_partitioned_table(stacked_periods(periods), table, path, ts_col=ts_col, day_col=day_col, keys=keys)
 
 
 def replace_days(batch: DataFrame, table: str, first_day: dt.date, last_day: dt.date) -> None:

@@ -7,11 +7,14 @@ header against it, so a file with a different layout fails instead of shifting c
 
 Integer columns are read as text and converted with :func:`text_to_long`, because delivered
 integers are often written as ``1.0``.
+
+:func:`read_csv_by_header` reads files whose columns differ, each by its own header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
@@ -29,10 +32,62 @@ def csv_header(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return spark.read.option("header", True).option("inferSchema", False).csv(paths).columns
 
 
-def _text_csv(spark: SparkSession, paths, header: Sequence[str], mode: str) -> DataFrame:
+#: Files whose headers are read at a time.
+HEADERS_AT_ONCE = 32
+
+
+def csv_headers(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()) -> dict[str, list[str]]:
+    """The column names in the first line of each file, plain or compressed; only that line is read.
+
+    A file whose first line lacks one of the ``required`` names has no header: that raises and names the
+    file. Names compare ignoring case and blanks around them.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(path: str) -> list[str]:
+        file = jvm.org.apache.hadoop.fs.Path(path)
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            codec = codecs.getCodec(file)
+            text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            line = jvm.java.io.BufferedReader(text).readLine() or ""
+        finally:
+            stream.close()
+        names = [name.strip().strip('"') for name in line.removeprefix("\ufeff").split(",")]
+        missing = {name.lower() for name in required} - {name.lower() for name in names}
+        if missing:
+            raise ValueError(f"CSV file {path} has no header line with {', '.join(sorted(missing))}")
+        return names
+
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        return dict(zip(paths, pool.map(header, paths)))
+
+
+def read_csv_by_header(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, T.DataType], *,
+                       required: Sequence[str] = (), mode: str = "FAILFAST") -> DataFrame:
+    """The ``declared`` columns of all files, each file read by its own header.
+
+    Files of one layout are read together, so a layout costs one scan however many files it has. A
+    column that a file lacks is null there; one that isn't declared is left out.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, names in csv_headers(spark, paths, required).items():
+        layouts.setdefault(tuple(names), []).append(path)
+    frames = []
+    for names, alike in layouts.items():
+        places = {name.lower(): i for i, name in reversed(list(enumerate(names)))}
+        # Numbered names keep columns apart whose names a file repeats.
+        text = _text_csv(spark, alike, [f"_{i}" for i in range(len(names))], mode, enforce=True)
+        found = [F.col(f"_{places[n.lower()]}") if n.lower() in places else F.lit(None).cast("string") for n in declared]
+        frames.append(cast_fields(text.select(*[c.alias(n) for c, n in zip(found, declared)]), declared))
+    return union_all_by_name(frames)
+
+
+def _text_csv(spark: SparkSession, paths, header: Sequence[str], mode: str, enforce: bool = False) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
-    return (spark.read.option("header", True).option("enforceSchema", False).option("mode", mode)
-            .schema(schema).csv(paths))
+    return (spark.read.option("header", True).option("enforceSchema", enforce).option("mode", mode)
+            .option("escape", '"').schema(schema).csv(paths))
 
 
 def read_csv_typed(spark: SparkSession, paths, declared: Mapping[str, T.DataType], *,

@@ -101,12 +101,12 @@ def weather_request_urls(windows: DataFrame, base_url: str, *, latitude: float =
                           F.col("end_date").cast("string").alias("requested_end"), url.alias("url"))
 
 
-def reply_id(run: str) -> Column:
-    """The fetch id of the reply to ``url`` in ``run``."""
-    return F.xxhash64("url", F.lit(run))
+def reply_id(run: int) -> Column:
+    """The fetch id of the reply to ``url`` in ``run``, a time in seconds; later replies have higher ids."""
+    return F.shiftleft(F.lit(run).cast("long"), 32) + F.crc32("url")
 
 
-def fetch_weather_replies(requests: DataFrame, run: str, **fetch_options) -> DataFrame:
+def fetch_weather_replies(requests: DataFrame, run: int, **fetch_options) -> DataFrame:
     """Fetch each window's request and keep the reply as the raw replies table has it:
     ``fetch_id, requested_start, requested_end, fetched_at, status_code, body``.
 
