@@ -1,10 +1,7 @@
 -- Delivered trips beside the zone they started in, for zones that lie in a real borough.
--- :trips and :zones name the raw tables. Trips that start in no listed zone are left out.
-WITH placed AS (
-  SELECT LocationID AS pickup_id, Borough, Zone
-  FROM IDENTIFIER(:zones)
-  WHERE Borough IS NOT NULL AND NOT array_contains(array('EWR', 'N/A', 'Unknown'), Borough)
-)
-SELECT trips.*, placed.Borough, placed.Zone
+-- :trips and :zones name the raw tables; {excluded} lists the boroughs that aren't real ones.
+-- Trips that start in no listed zone are left out.
+SELECT trips.*, zones.Borough, zones.Zone
 FROM IDENTIFIER(:trips) AS trips
-INNER JOIN placed ON placed.pickup_id = trips.PULocationID
+INNER JOIN IDENTIFIER(:zones) AS zones ON zones.LocationID = trips.PULocationID
+WHERE zones.Borough NOT IN ({excluded})

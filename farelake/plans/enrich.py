@@ -45,14 +45,14 @@ def enriched_view_sql(view: str, trips: str, zones: str, weather: str) -> str:
 
 
 def sql_enriched(trips: str, zones: str = "zones", weather: str = "weather") -> str:
-    """The enrichment as a DuckDB SELECT over CTE names."""
-    trip_cols = ", ".join(f"t.{c}" for c in specs.TRIP_COLUMN_NAMES)
-    return (f"SELECT {trip_cols}, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, "
-            f"dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, "
-            f"w.temp_max, w.temp_min, w.precipitation, w.wind_speed_max "
-            f"FROM {trips} t LEFT JOIN {zones} pz ON t.PULocationID = pz.LocationID "
-            f"LEFT JOIN {zones} dz ON t.DOLocationID = dz.LocationID "
-            f"LEFT JOIN {weather} w ON CAST(t.{specs.PICKUP} AS DATE) = w.date")
+    """The enrichment as a DuckDB SELECT over CTE names, from the same roles and outputs as the job."""
+    columns, joins = [f"{trips}.{c}" for c in specs.TRIP_COLUMN_NAMES], []
+    for role, (key, outputs) in ZONE_ROLES.items():
+        columns += [f"{role}.{name} AS {out}" for name, out in outputs.items()]
+        joins.append(f"LEFT JOIN {zones} AS {role} ON {role}.{specs.ZONE_KEY} = {trips}.{key}")
+    columns += [f"{weather}.{out}" for out in WEATHER_OUTPUTS]
+    joins.append(f"LEFT JOIN {weather} ON {weather}.date = CAST({trips}.{specs.PICKUP} AS DATE)")
+    return f"SELECT {', '.join(columns)} FROM {trips} {' '.join(joins)}"
 
 
 def _sql_trips_through(last_month: str) -> str:

@@ -28,7 +28,8 @@ def sql_file(name: str) -> str:
     return resources.files("farelake.plans").joinpath(name).read_text()
 
 
-CURATED_TRIPS_SPARK_SQL = sql_file("curated_trips.sql")
+_EXCLUDED = ", ".join(f"'{name}'" for name in specs.EXCLUDED_BOROUGHS)
+CURATED_TRIPS_SPARK_SQL = sql_file("curated_trips.sql").format(excluded=_EXCLUDED)
 
 
 def raw_trip_rows(lines: DataFrame) -> DataFrame:
@@ -100,10 +101,9 @@ _RAW_TRIP_COLUMNS = ", ".join(specs.TRIP_CSV_DECLARED)
 LOAD_RAW_TRIP_CSV_SQL = "WITH " + ingest.CSV_LANDED_SQL_CTE + f"\nSELECT {_RAW_TRIP_COLUMNS} FROM csv_landed"
 LOAD_RAW_ZONE_CSV_SQL = "SELECT * FROM zone_lookup"
 CURATED_TRIPS_SQL = (
-    "WITH " + ingest.CSV_LANDED_SQL_CTE + "\n"
-    + "SELECT " + ", ".join(f"t.{c}" for c in specs.TRIP_CSV_DECLARED) + ", z.Borough, z.Zone "
-    "FROM csv_landed t JOIN zone_lookup z ON t.PULocationID = z.LocationID "
-    "WHERE z.Borough NOT IN ('N/A', 'Unknown', 'EWR') AND z.Borough IS NOT NULL"
+    "WITH " + ingest.CSV_LANDED_SQL_CTE + ",\n"
+    f"real_zones AS (SELECT LocationID AS PULocationID, Borough, Zone FROM zone_lookup WHERE Borough NOT IN ({_EXCLUDED}))\n"
+    f"SELECT {_RAW_TRIP_COLUMNS}, Borough, Zone FROM csv_landed JOIN real_zones USING (PULocationID)"
 )
 ARCHIVE_TRIP_CSV_FILES_SQL = (
     "SELECT file_name AS name, CAST(octet_length(encode(t)) AS BIGINT) AS length, sha256(t) AS sha256, "

@@ -11,13 +11,15 @@ a full refresh loads 2023-01 and 2023-02 and the incremental append adds 2023-03
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import specs
 from farelake.functions.conform import align_trip_columns
 from farelake.lake import Lake
-from farelake.plans import enrich, ingest, pipelines, raw, reports
+from farelake.plans import demand, enrich, ingest, pipelines, raw, reports
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
 from farelake.sources.landing import Landing
@@ -178,6 +180,25 @@ def cluster_filtered_trips(spark: SparkSession, folder: str) -> DataFrame:
                         & (F.col("payment_type") == 1) & (F.col("passenger_count") == 1))
 
 
+def zone_pair_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of 2023-01 to 2023-03 per pickup and dropoff zone, with their usual time and cost."""
+    lake, _ = _loaded_trips(spark, folder, "zone_pair_trips")
+    return demand.zone_pair_trips(tables.read_table(spark, lake.table(pipelines.TRIPS)))
+
+
+def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone and hour of 2023-01 to 2023-03, beside the same hour a week earlier."""
+    lake, _ = _loaded_trips(spark, folder, "hourly_zone_demand")
+    return demand.hourly_zone_demand(tables.read_table(spark, lake.table(pipelines.TRIPS)), dt.datetime(2023, 1, 1), dt.datetime(2023, 4, 1))
+
+
+def rain_effect_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone on wet and on dry days of 2023-01 to 2023-03."""
+    lake, _ = _loaded_trips(spark, folder, "rain_effect_by_zone")
+    weather = ingest.weather_days(Landing.under(spark, folder).weather_replies())
+    return demand.rain_effect_by_zone(tables.read_table(spark, lake.table(pipelines.TRIPS)), weather, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
+
+
 # ----------------------------------------------------------------------------------------------
 # Deliveries and audits
 
