@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from farelake import specs
 from farelake.functions.conform import align_trip_columns
 from farelake.lake import Lake
-from farelake.plans import demand, enrich, ingest, pipelines, raw, reports
+from farelake.operators.filters import month_window
+from farelake.plans import demand, enrich, ingest, late_trips, pipelines, raw, reports, summary
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
 from farelake.sources.landing import Landing
@@ -180,6 +181,23 @@ def cluster_filtered_trips(spark: SparkSession, folder: str) -> DataFrame:
                         & (F.col("payment_type") == 1) & (F.col("passenger_count") == 1))
 
 
+def backfill_late_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Load 2023-01 to 2023-03, then add the trips of these months that came with another month's delivery."""
+    lake, _ = _loaded_trips(spark, folder, "backfill_late_trips")
+    land = Landing.under(spark, folder)
+    late = reports.late_and_outlier_trips(land.trip_csv_lines(), land.trip_records(), CSV_MONTHS[0])
+    return late_trips.backfill(lake, late, "2023-01-01", "2023-04-01")
+
+
+def refresh_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh and its daily summary, then append 2023-03 and update only that month's days."""
+    land, lake = _setup(spark, folder, "refresh_dashboard_summary")
+    pipelines.full_refresh(land, lake, REFRESH_MONTHS, CSV_MONTHS)
+    summary.build(lake)
+    pipelines.append_replace_period(land, lake, APPEND_MONTH)
+    return summary.update(lake, *month_window(APPEND_MONTH))
+
+
 def zone_pair_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips of 2023-01 to 2023-03 per pickup and dropoff zone, with their usual time and cost."""
     lake, _ = _loaded_trips(spark, folder, "zone_pair_trips")

@@ -124,6 +124,11 @@ def table_layout(spark: SparkSession, table: str) -> tuple[str, str, list[str]]
     return props["farelake.day_source"], props["farelake.day_column"], keys
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder of the version that ``table`` shows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def write_table(df: DataFrame, table: str, path: str) -> None:
     """Replace a plain, unpartitioned table."""
     replace_table(df.sparkSession, stage_table(df, table, path))
@@ -246,6 +251,42 @@ def replace_days(batch: DataFrame, table: str, first_day: dt.date, last_day: dt.
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
+def add_to_days(batch: DataFrame, table: str, folder: str, days: Sequence[dt.date]) -> None:
+    """Add ``batch``, which has the day column, to the partitions of ``days``, each exactly once.
+
+    A day's old and new rows are written together below ``folder``, and then the partition changes over
+    to them. Days that lie there already are left alone, so running this again with the same ``folder``
+    completes what a stopped run has begun. Rows of other days aren't read.
+    """
+    spark = batch.sparkSession
+    _, day_col, keys = table_layout(spark, table)
+    known = set(_partition_days(spark, table, day_col))
+
+    def spec(day: dt.date) -> str:
+        return f"{table} PARTITION (`{day_col}` = DATE'{day.isoformat()}')"
+
+    def location(day: dt.date) -> str:
+        told = spark.sql(f"DESCRIBE TABLE EXTENDED {spec(day)}").where("col_name = 'Location'").first()
+        return told["data_type"]
+
+    marker = "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/"
+    left = [day for day in days if day not in known or marker not in location(day)]
+    if not left:
+        return
+    fields = spark.table(table).schema.fields
+    _check_types(batch, fields)
+    rows = spark.table(table).unionByName(_aligned(batch, fields)).where(F.col(day_col).isin(left))
+    attempt = f"{folder}/{uuid.uuid4().hex}"
+    clustered_layout(rows, day_col, keys).write.partitionBy(day_col).parquet(attempt)
+    for day in left:
+        target = f"'{attempt}/{day_col}={day.isoformat()}'"
+        if day in known:
+            spark.sql(f"ALTER TABLE {spec(day)} SET LOCATION {target}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (`{day_col}` = DATE'{day.isoformat()}') LOCATION {target}")
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
 def _partition_days(spark: SparkSession, table: str, day_col: str) -> list[dt.date]:
     days = []
     for r in spark.sql(f"SHOW PARTITIONS {table}").collect():

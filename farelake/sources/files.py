@@ -27,6 +27,13 @@ from farelake.functions.conform import replace_tokens_with_null
 from farelake.sources.csv_lines import cast_fields, infer_field_types
 
 
+def folders_below(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose files were written completely, in order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
 def csv_header(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     """Column names from the first file's header line (Spark reads just that line)."""
     return spark.read.option("header", True).option("inferSchema", False).csv(paths).columns

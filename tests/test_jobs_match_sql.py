@@ -5,7 +5,7 @@ import os
 import pytest
 
 from farelake import runs
-from farelake.plans import demand, enrich, ingest, raw, reports
+from farelake.plans import demand, enrich, ingest, late_trips, raw, reports, summary
 from oracle import assert_same_rows
 
 JOBS = {
@@ -47,6 +47,8 @@ JOBS = {
     "load_raw_zone_csv": (runs.load_raw_zone_csv, raw.LOAD_RAW_ZONE_CSV_SQL),
     "curated_trips": (runs.curated_trips, raw.CURATED_TRIPS_SQL),
     "run_sql_transform": (runs.run_sql_transform, raw.CURATED_TRIPS_SQL),
+    "backfill_late_trips": (runs.backfill_late_trips, late_trips.BACKFILLED_TRIPS_SQL),
+    "refresh_dashboard_summary": (runs.refresh_dashboard_summary, summary.DAILY_SUMMARY_SQL),
     "zone_pair_trips": (runs.zone_pair_trips, demand.ZONE_PAIR_TRIPS_SQL),
     "hourly_zone_demand": (runs.hourly_zone_demand, demand.HOURLY_ZONE_DEMAND_SQL),
     "rain_effect_by_zone": (runs.rain_effect_by_zone, demand.RAIN_EFFECT_BY_ZONE_SQL),
@@ -61,7 +63,8 @@ def test_job_matches_sql(spark, sf01, name):
 
 ODD_JOBS = ("trips_enriched", "full_refresh", "curated_trips", "stage_row_counts", "enrichment_gaps",
             "late_and_outlier_trips", "validate_weather_replies", "duplicate_zone_ids", "index_trip_csv_rows",
-            "duplicate_trip_rows", "trip_anomaly_counts", "zone_pair_trips", "hourly_zone_demand", "rain_effect_by_zone")
+            "duplicate_trip_rows", "trip_anomaly_counts", "zone_pair_trips", "hourly_zone_demand", "rain_effect_by_zone",
+            "backfill_late_trips", "refresh_dashboard_summary")
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
