@@ -49,8 +49,9 @@ def flatten_daily(replies: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def has_daily(body: Column) -> Column:
-    """The body parses as JSON and has an object member ``daily``."""
-    return F.coalesce(F.json_object_keys(F.get_json_object(body, "$.daily")).isNotNull(), F.lit(False))
+    """The body is one JSON document, nothing after it, and has an object member ``daily``."""
+    documents = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce((documents == 1) & F.json_object_keys(F.get_json_object(body, "$.daily")).isNotNull(), F.lit(False))
 
 
 def member_length(body: Column, member: str) -> Column:

@@ -162,3 +162,12 @@ def test_columns_without_values_keep_their_type(spark):
     lines = spark.createDataFrame([("f", 1, "VendorID,RatecodeID,congestion_surcharge"), ("f", 2, "1,,")], "file_name string, line_no long, line string")
     types = dict(raw_trip_rows(lines).dtypes)
     assert (types["VendorID"], types["RatecodeID"], types["congestion_surcharge"]) == ("bigint", "double", "double")
+
+
+def test_reply_with_text_after_its_json_is_not_valid(spark):
+    from farelake.functions.weather import has_daily
+
+    # Made-up replies.
+    bodies = ['{"daily": {"time": []}}', ' {"daily": {}} \n', '{"daily": {}} oops', '{"daily": {}}, 1', '{"daily": {}', '{"daily": 3}', "", None]
+    found = spark.createDataFrame([(b,) for b in bodies], "body string").select(has_daily(F.col("body"))).collect()
+    assert [r[0] for r in found] == [True, True, False, False, False, False, False, False]
