@@ -13,7 +13,7 @@ for a mark and the turns can be read back exactly (:func:`read_turns`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, AND, END = "<|turn|>", "<|and|>", "<|end|>\n"
@@ -50,33 +50,29 @@ def format_conversations(
     Null roles and texts count as empty. Rows with a null ``turn`` come first; those with a null
     conversation form one. Repeated rows are repeated turns. An empty table gives no rows.
     """
-    entry = F.struct(
-        F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    rows = turns.select(
+        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    gathered = turns.groupBy(F.col(conversation).alias("conversation")).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
-
-    # Turns are added one by one; ``at`` is the length so far and ``role`` that of the open block.
-    start = F.struct(
-        F.array().cast("array<string>").alias("parts"), F.lit(0).cast("long").alias("at"), F.lit(None).cast("string").alias("role"),
-        F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans"),
+    # Neighbours decide where a block opens, and a running sum where each text lies, so that the work
+    # grows with the number of turns and not with its square.
+    in_order = Window.partitionBy("conversation").orderBy("turn", "role", "text")
+    previous = F.lag("role").over(in_order)
+    opening = F.concat(F.when(previous.isNotNull(), END).otherwise(""), F.lit(TURN), _written_role(F.col("role")), F.lit("\n"))
+    written = rows.select(
+        "*", F.row_number().over(in_order).alias("nth"), F.when(previous == F.col("role"), AND).otherwise(opening).alias("before"),
+        _escaped(F.col("text")).alias("content"),
     )
-
-    def add(state: Column, one: Column) -> Column:
-        opening = F.concat(F.when(state["at"] > 0, F.lit(END)).otherwise(""), F.lit(TURN), _written_role(one["role"]), F.lit("\n"))
-        before = F.when(state["role"] == one["role"], F.lit(AND)).otherwise(opening)
-        content = _escaped(one["text"])
-        first = state["at"] + F.length(before)
-        span = F.array(F.struct(first.alias("start"), (first + F.length(content)).alias("end")))
-        return F.struct(
-            F.concat(state["parts"], F.array(before, content)).alias("parts"), (first + F.length(content)).alias("at"), one["role"].alias("role"),
-            F.when(one["role"] == learn, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
-
-    merged = gathered.select("conversation", F.aggregate("turns", start, add).alias("state"))
-    return merged.select(
+    upto = F.sum(F.length("before") + F.length("content")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    span = F.struct((upto - F.length("content")).alias("start"), upto.alias("end"))
+    part = written.select(
+        "conversation", "nth", F.concat("before", "content").alias("part"), F.when(F.col("role") == learn, span).alias("span")
+    )
+    gathered = part.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("nth", "part", "span"))).alias("parts"))
+    return gathered.select(
         F.col("conversation").alias(conversation),
-        F.concat(F.array_join("state.parts", ""), F.lit(END)).alias("formatted"),
-        F.col("state.spans").alias("loss_spans"),
+        F.concat(F.array_join(F.transform("parts", lambda p: p["part"]), ""), F.lit(END)).alias("formatted"),
+        F.transform(F.filter("parts", lambda p: p["span"].isNotNull()), lambda p: p["span"]).alias("loss_spans"),
     )
 
 

@@ -1,6 +1,7 @@
 """Formatted conversations read back exactly, whatever their texts contain."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -36,3 +37,15 @@ def test_layout_nulls_and_repeats(spark):
     assert [found[1].formatted[s.start : s.end] for s in found[1].loss_spans] == ["Yes."]
     assert found[None].formatted == "<|turn|>\n<|end|>\n<|turn|>user\na<|and|>a<|end|>\n"
     assert format_conversations(df.limit(0), "c", "n", "role", "text").count() == 0
+
+
+def test_long_conversation_takes_no_square_of_its_turns(spark):
+    def seconds(turns):
+        df = spark.range(turns).selectExpr("1 AS c", "id AS n", "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat('word ', 20) AS text")
+        start = time.perf_counter()
+        found = format_conversations(df, "c", "n", "role", "text").selectExpr("length(formatted) AS n", "size(loss_spans) AS spans").first()
+        assert found.spans == turns // 2 and found.n > 100 * turns
+        return time.perf_counter() - start
+
+    seconds(1000)  # compiles the plan
+    assert seconds(100_000) < 10 * max(1.0, seconds(10_000))
