@@ -7,6 +7,8 @@ malformed reply can never yield partial or padded rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +30,10 @@ def counted_replies(replies: DataFrame, ok_status: int = 200) -> DataFrame:
     return replies.where(F.col("status_code") == ok_status).dropDuplicates(["fetch_id"])
 
 
-def flatten_daily(replies: DataFrame, body_col: str = "body") -> DataFrame:
+def flatten_daily(replies: DataFrame, body_col: str = "body", keep: Sequence[str] = ()) -> DataFrame:
     """One row per array position of each reply: ``date, temp_max, temp_min, precipitation,
-    wind_speed_max``. A JSON null gives null in that cell only."""
+    wind_speed_max``. A JSON null gives null in that cell only. With ``keep``, these columns of the
+    reply and the ``position`` follow."""
     daily = F.col("_j.daily")
     sizes = [F.size(daily[m]) for m in MEMBERS]
     missing = daily.isNull()
@@ -39,12 +42,13 @@ def flatten_daily(replies: DataFrame, body_col: str = "body") -> DataFrame:
     unequal = F.greatest(*sizes) != F.least(*sizes)
     check = (F.when(missing, F.raise_error(F.lit("weather reply without a complete daily member")))
              .when(unequal, F.raise_error(F.lit("weather reply with daily arrays of unequal length"))))
-    parsed = replies.select(F.from_json(F.col(body_col), DAILY_SCHEMA).alias("_j"))
+    parsed = replies.select(*keep, F.from_json(F.col(body_col), DAILY_SCHEMA).alias("_j"))
     checked = parsed.where(check.isNull())
-    days = checked.select(F.posexplode(daily[specs.WEATHER_DAY_MEMBER]).alias("_pos", "_day"), daily.alias("_d"))
+    days = checked.select(*keep, F.posexplode(daily[specs.WEATHER_DAY_MEMBER]).alias("_pos", "_day"), daily.alias("_d"))
     return days.select(
         F.to_date(F.col("_day")).alias("date"),
         *[F.col("_d")[m][F.col("_pos")].cast("double").alias(out) for m, out in specs.WEATHER_VALUE_MEMBERS],
+        *([*keep, F.col("_pos").alias("position")] if keep else []),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake import specs
@@ -40,6 +40,37 @@ def hourly_zone_demand(trips: DataFrame, start: dt.datetime, end: dt.datetime) -
     return filled.select("PULocationID", "hour", "trips", week_before.alias("trips_week_before"))
 
 
+def trips_under_way(trips: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """For every wall-clock minute from ``start`` until before ``end``, the trips under way when it begins.
+
+    A trip is under way from its pickup until before its dropoff. It counts once where it starts and once
+    where it ends, however long it lasts; what is under way is the running total. Trips that end before
+    they start, or have no end, count nowhere.
+    """
+    minutes = int((end - start).total_seconds()) // 60
+
+    def first_minute(ts: str) -> Column:
+        """The first minute that begins at or after ``ts``, within the period."""
+        since = F.ceil(F.timestamp_diff("MICROSECOND", ts_literal(start), F.col(ts)) / 60_000_000)
+        return F.least(F.greatest(since, F.lit(0)), F.lit(minutes)).cast("long")
+
+    rides = trips.where(F.col(specs.PICKUP) < F.col(specs.DROPOFF))
+    steps = F.array(F.struct(first_minute(specs.PICKUP).alias("id"), F.lit(1).alias("step")),
+                    F.struct(first_minute(specs.DROPOFF).alias("id"), F.lit(-1).alias("step")))
+    changes = rides.select(F.inline(steps)).groupBy("id").agg(F.sum("step").alias("change"))
+    grid = trips.sparkSession.range(minutes).join(changes, "id", "left").select(
+        "id", F.floor(F.col("id") / 1440).alias("day"), F.coalesce("change", F.lit(0)).alias("change"))
+
+    # Totals run within each day, on top of what the days before it leave; only those are one sequence.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = grid.groupBy("day").agg(F.sum("change").alias("change"))
+    carried = carried.select("day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    so_far = F.sum("change").over(Window.partitionBy("day").orderBy("id"))
+    return grid.join(carried, "day").select(
+        (ts_literal(start) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("minute"),
+        (F.col("carried") + so_far).alias("under_way"))
+
+
 def rain_effect_by_zone(trips: DataFrame, weather: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Each pickup zone's trips on wet and on dry days, and per such day, days without trips included.
 
@@ -79,6 +110,11 @@ counted AS (SELECT z.PULocationID, h.hour, count(t.PULocationID) AS trips
 SELECT c.PULocationID, c.hour, c.trips, b.trips AS trips_week_before
 FROM counted c LEFT JOIN counted b ON b.PULocationID = c.PULocationID AND b.hour = c.hour - INTERVAL 168 HOUR"""
 
+TRIPS_UNDER_WAY_SQL = _TRIPS + """,
+minutes AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-03-31 23:59:00', INTERVAL 1 MINUTE)) AS minute)
+SELECT minute, count(tpep_pickup_datetime) AS under_way
+FROM minutes LEFT JOIN trips ON tpep_pickup_datetime <= minute AND tpep_dropoff_datetime > minute GROUP BY minute"""
+
 RAIN_EFFECT_BY_ZONE_SQL = _TRIPS + ",\n" + ingest.sql_weather_cte("weather") + """,
 days AS (SELECT date, max(precipitation) > 0 AS wet FROM weather
   WHERE precipitation IS NOT NULL AND date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31' GROUP BY date),

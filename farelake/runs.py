@@ -262,6 +262,12 @@ def enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
                                    ingest.weather_days(land.weather_replies()))
 
 
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at every minute of 2023-01 to 2023-03."""
+    _, trips = _all_trips(spark, folder, (specs.PICKUP, specs.DROPOFF))
+    return demand.trips_under_way(trips, dt.datetime(2023, 1, 1), dt.datetime(2023, 4, 1))
+
+
 def weather_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup days of 2023-01 to 2023-03 with trips but no usable weather, and why."""
     land, trips = _all_trips(spark, folder, (specs.PICKUP,))

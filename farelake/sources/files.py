@@ -132,26 +132,36 @@ def read_parquet(spark: SparkSession, paths) -> DataFrame:
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
+def arrow_schema(types: T.StructType) -> pa.Schema:
+    return pa.schema([(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in types.fields])
+
+
+def parquet_rows(content: pa.Buffer, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of one Parquet file, batch by batch, with the columns and types of ``schema``.
+
+    Columns are matched by name, ignoring case; one that the file lacks is null, others are not read.
+    """
+    file = pq.ParquetFile(pa.BufferReader(content))
+    stored = {name.lower(): name for name in file.schema_arrow.names}
+    found = {f.name: stored[f.name.lower()] for f in schema if f.name.lower() in stored}
+    for part in file.iter_batches(columns=list(found.values())):
+        columns = [part.column(found[f.name]).cast(f.type) if f.name in found else pa.nulls(len(part), f.type) for f in schema]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 def read_parquet_cells(files: DataFrame, types: Mapping[str, T.DataType], content_col: str = "content") -> DataFrame:
     """The rows of Parquet files that are held as binary cells, such as fetched or archived ones.
 
-    Columns are matched by name, ignoring case, and cast to ``types``; one that a file lacks is null
-    there, others are not read. A task goes through its files batch by batch.
+    Columns are read as :func:`parquet_rows` has it. A task goes through its files batch by batch.
     """
-    schema = pa.schema([(name, ARROW_TYPES[t.simpleString()]) for name, t in types.items()])
+    wanted = T.StructType([T.StructField(name, t) for name, t in types.items()])
+    schema = arrow_schema(wanted)
 
     def rows(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cells:
             for cell in batch.column(0):
-                file = pq.ParquetFile(pa.BufferReader(cell.as_buffer()))
-                stored = {name.lower(): name for name in file.schema_arrow.names}
-                found = {f.name: stored[f.name.lower()] for f in schema if f.name.lower() in stored}
-                for part in file.iter_batches(columns=list(found.values())):
-                    columns = [part.column(found[f.name]).cast(f.type) if f.name in found else pa.nulls(len(part), f.type)
-                               for f in schema]
-                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
+                yield from parquet_rows(cell.as_buffer(), schema)
 
-    wanted = T.StructType([T.StructField(name, t) for name, t in types.items()])
     return files.where(F.col(content_col).isNotNull()).select(content_col).mapInArrow(rows, wanted)
 
 

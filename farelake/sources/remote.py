@@ -45,7 +45,7 @@ WEATHER_METRICS: tuple[str, ...] = tuple(m for m, _ in specs.WEATHER_VALUE_MEMBE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _fetch_one(url: str, timeout: float, retries: int, backoff: float, fail_on_error: bool) -> tuple[int, bytes]:
+def fetch_one(url: str, timeout: float, retries: int, backoff: float, fail_on_error: bool) -> tuple[int, bytes]:
     last: Exception | None = None
     for attempt in range(retries + 1):
         try:
@@ -74,7 +74,7 @@ def fetch_urls(urls: DataFrame, *, url_col: str = "url", timeout: float = 60.0,
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for url in batch["url"]:  # one body in memory at a time
-                status, body = _fetch_one(url, timeout, retries, backoff, fail_on_error)
+                status, body = fetch_one(url, timeout, retries, backoff, fail_on_error)
                 yield pd.DataFrame([(url, status, dt.datetime.now(), body)], columns=FETCH_SCHEMA.names)
 
     return addresses.repartition(n, "url").mapInPandas(fetch, FETCH_SCHEMA)

@@ -51,6 +51,7 @@ JOBS = {
     "refresh_dashboard_summary": (runs.refresh_dashboard_summary, summary.DAILY_SUMMARY_SQL),
     "zone_pair_trips": (runs.zone_pair_trips, demand.ZONE_PAIR_TRIPS_SQL),
     "hourly_zone_demand": (runs.hourly_zone_demand, demand.HOURLY_ZONE_DEMAND_SQL),
+    "trips_under_way": (runs.trips_under_way, demand.TRIPS_UNDER_WAY_SQL),
     "rain_effect_by_zone": (runs.rain_effect_by_zone, demand.RAIN_EFFECT_BY_ZONE_SQL),
 }
 
@@ -64,7 +65,7 @@ def test_job_matches_sql(spark, sf01, name):
 ODD_JOBS = ("trips_enriched", "full_refresh", "curated_trips", "stage_row_counts", "enrichment_gaps",
             "late_and_outlier_trips", "validate_weather_replies", "duplicate_zone_ids", "index_trip_csv_rows",
             "duplicate_trip_rows", "trip_anomaly_counts", "zone_pair_trips", "hourly_zone_demand", "rain_effect_by_zone",
-            "backfill_late_trips", "refresh_dashboard_summary")
+            "backfill_late_trips", "refresh_dashboard_summary", "trips_under_way")
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
