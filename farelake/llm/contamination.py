@@ -1,6 +1,6 @@
 """Benchmark passages in training texts, found with suffix arrays over the training texts.
 
-Each task turns the texts of a batch into one array of word numbers, sorts its suffixes, and looks
+Each task turns some texts, bounded by their length, into one array of word numbers, sorts its suffixes, and looks
 up every suffix of the benchmark by binary search. That gives all verbatim matches of at least a
 window of words with their places, without shuffling a single text.
 """
@@ -24,6 +24,9 @@ WINDOW_WORDS = 10
 #: Most characters of benchmark texts that are sent to the executors at once.
 MAX_BENCHMARK_CHARS = 200_000_000
 
+#: Characters of texts that share a suffix array; a longer text has one of its own.
+ARRAY_CHARS = 64 << 20
+
 RESULT = "n_words long, n_hit long, matches array<struct<item_id string, words int, doc_word long, item_word long>>"
 
 
@@ -205,7 +208,9 @@ def benchmark_overlap(items: DataFrame, item_id: str, item_text: str, text: Colu
     @F.pandas_udf(RESULT)
     def overlap(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield _match(texts, windows.value)
+            ends = np.cumsum([len(text or "") for text in texts])
+            parts = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // ARRAY_CHARS)) + 1)
+            yield pd.concat([_match(texts.iloc[part], windows.value) for part in parts], ignore_index=True)
 
     return overlap(text)
 

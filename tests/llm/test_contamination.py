@@ -31,6 +31,7 @@ def plain(text, items, window):
 
 def test_overlap_matches_a_plain_search(spark, monkeypatch):
     monkeypatch.setattr("farelake.llm.words.SLICE_BYTES", 40)
+    monkeypatch.setattr(contamination, "ARRAY_CHARS", 500)
     rng = random.Random(2)
     vocabulary = "the of a in Straße été 42 x9 model data über and".split()
 
