@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .store import new_folder, written
+from .store import new_folder, tasks_for, text_bytes, written
 
 #: Bytes of text that a bucket holds on average; a task keeps a few buckets in memory.
 BUCKET_BYTES = 8 << 20
@@ -41,19 +41,27 @@ def write_shards(
     ``shard`` depends on ``key`` alone (:func:`shard_of`). Null keys, null texts and repeated rows
     are rows like any other; an empty table gives no rows. Buckets are drawn by key and text, so
     neither copies of a text nor a repeated key gather in one. Columns must be sortable (no maps).
+    The same rows get the same slots in every run, however they are partitioned.
     """
     docs = docs.drop("shard", "bucket", "place", "slot")
-    size, rows = docs.agg(F.sum(F.octet_length(text)), F.count("*")).first()
-    buckets = max(1, -(-((size or 0) + 64 * rows) // (BUCKET_BYTES * shards)))
+    size = text_bytes(docs, text)
+    buckets = max(1, -(-size // (BUCKET_BYTES * shards)))
+    tasks = min(buckets, tasks_for(size, shards))
     mixed = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     entry = F.struct(F.xxhash64(mixed).alias("draw"), F.struct("*").alias("row"))
     scattered = docs.select(
         shard_of(F.col(key), shards, seed).alias("shard"), F.pmod(mixed, F.lit(buckets)).alias("bucket"), entry.alias("entry")
+    ).withColumn("task", (F.col("shard") * tasks + F.pmod("bucket", F.lit(tasks))).cast("int"))
+    # Spark seeds a shuffle by the task it runs in and goes on from row to row. So the data alone
+    # settle which buckets a task has, their order, and the order of rows in a bucket before it.
+    buckets_in_order = (
+        scattered.repartitionById(shards * tasks, F.col("task"))
+        .groupBy("task", "shard", "bucket")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .sortWithinPartitions("shard", "bucket")
     )
-    # Rows reach a bucket in any order, so it is sorted before it is shuffled with a fixed seed.
     shuffled = (
-        scattered.groupBy("shard", "bucket")
-        .agg(F.shuffle(F.sort_array(F.collect_list("entry")), F.lit(seed)).alias("entries"))
+        buckets_in_order.select("shard", "bucket", F.shuffle("entries", F.lit(seed)).alias("entries"))
         .select("shard", "bucket", F.posexplode("entries").alias("place", "entry"))
         .select("entry.row.*", "shard", "bucket", "place")
         .sortWithinPartitions("shard", "bucket", "place")

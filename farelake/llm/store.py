@@ -10,9 +10,27 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.lake import ensure_checkpoint_dir
 
+#: Bytes that a task gets in a shuffle whose number of tasks is set by the size of the data.
+TASK_BYTES = 64 << 20
+
+#: Most tasks of such a shuffle. Beyond it tasks get more bytes, as each task costs Spark's driver memory.
+MAX_TASKS = 50_000
+
+
+def tasks_for(size: int, groups: int = 1) -> int:
+    """Tasks for each of ``groups`` equal parts of ``size`` bytes, at least one."""
+    return max(1, min(-(-size // (TASK_BYTES * groups)), MAX_TASKS // groups))
+
+
+def text_bytes(docs: DataFrame, text: str) -> int:
+    """About how many bytes the rows of ``docs`` have, most of them in ``text``."""
+    size, rows = docs.agg(F.sum(F.octet_length(text)), F.count("*")).first()
+    return (size or 0) + 64 * rows
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path no other call returns, below the checkpoint folder; deleted when the application ends."""

@@ -1,11 +1,12 @@
 """Sharding and mixing: complete, balanced and repeatable, also with odd rows."""
 
 from collections import Counter, defaultdict
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import jobs, mixture, shards
+from farelake.llm import jobs, mixture, shards, store
 
 
 def plain_targets(sizes, weights, share):
@@ -61,11 +62,13 @@ def test_mixture_meets_targets_and_repeats(spark, monkeypatch):
         target[r.source] = r.target
         shard_rows.update(r.draws)
     for source, goal in target.items():
-        assert goal - 50 < taken[source] <= goal + 1
+        assert abs(taken[source] - goal) <= 1
     assert set(shard_rows) == set(range(5))
     rows = mixture.mix_sources(docs, "doc_id", "text", "source", (3, 1, 2), 1.5, 5)
     assert rows.columns == docs.columns
     assert Counter(r.doc_id for r in rows.collect()) == {i: len(r.draws) for i, r in found.items() if r.draws}
+    dealt = mixture.mix_sources(docs, "doc_id", "text", "source", (3, 1, 2), 1.5, 5, shard_name="shard").collect()
+    assert Counter(r.shard for r in dealt) == shard_rows
     assert mixture.mix_sources(docs.limit(0), "doc_id", "text", "source", (3, 1, 2), 1.5).count() == 0
 
 
@@ -96,6 +99,42 @@ def test_splitting_tree_deals_exact_shares(spark):
         assert set(counts) == set(range(n)) and max(counts.values()) - min(counts.values()) <= 3
 
 
+def test_quotas_follow_the_hypergeometric_distribution(spark):
+    cases = [(10, 4, 5), (7, 7, 3), (50, 1, 25), (1, 0, 0), (0, 0, 0), (60, 45, 30)]
+    for pool, marked, drawn in cases:
+        steps = 2000
+        chances = spark.range(steps).select(((F.col("id") + 0.5) / steps).alias("u"))
+        numbers = [F.lit(n).cast("long") for n in (pool, marked, drawn)]
+        found = Counter(r[0] for r in chances.select(mixture._hypergeometric(*numbers, F.col("u"))).collect())
+        for k in range(drawn + 1):
+            chance = comb(marked, k) * comb(pool - marked, drawn - k) / comb(pool, drawn)
+            assert abs(found[k] / steps - chance) <= 1 / steps
+    large = spark.range(1).select(mixture._hypergeometric(*[F.lit(n).cast("long") for n in (10**7, 3 * 10**6, 5 * 10**6)], F.lit(0.5)))
+    assert abs(large.first()[0] - 1_500_000) <= 1
+
+
+def test_tree_deals_every_source_by_its_quota(spark):
+    source = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 10 == 1, None).otherwise("other")
+    units = spark.range(600).select(source.alias("source"), F.col("id").alias("block"), F.lit(1).alias("turn"))
+    dealt = mixture._deal(units, 6, 1).collect()
+    assert sorted(r.block for r in dealt) == list(range(600))
+    assert Counter(r.shard for r in dealt) == dict.fromkeys(range(6), 100)
+    hot = Counter(r.shard for r in dealt if r.source == "hot")
+    assert all(15 < hot[n] < 55 for n in range(6)) and len(set(hot.values())) > 1
+
+
+def test_fill_comes_near_the_room(spark):
+    def filled(sizes, room):
+        docs = F.array(*[F.struct(F.lit(i).cast("long").alias("key"), F.lit(n).cast("long").alias("size")) for i, n in enumerate(sizes)])
+        return sorted(spark.range(1).select(mixture._fill(docs, F.lit(room).cast("long"))).first()[0])
+
+    assert filled([5, 5, 5], 10) == [0, 1]
+    assert filled([5, 9], 8) == [1]  # one above the room is nearer than three below
+    assert filled([100], 40) == []
+    assert filled([100], 60) == [0]
+    assert filled([0, 3], 0) == [0]
+
+
 def test_shards_hold_every_row_once_in_gapless_slots(spark, monkeypatch):
     monkeypatch.setattr(shards, "BUCKET_BYTES", 5000)
     docs = corpus(spark).unionByName(corpus(spark, 40)).unionByName(corpus(spark, 1).withColumn("doc_id", F.lit(None).cast("long")))
@@ -113,6 +152,28 @@ def test_shards_hold_every_row_once_in_gapless_slots(spark, monkeypatch):
     assert shards.write_shards(docs.limit(0), "doc_id", "text", 6).count() == 0
 
 
+def test_slots_depend_on_the_rows_alone(spark, monkeypatch):
+    monkeypatch.setattr(shards, "BUCKET_BYTES", 5000)
+    monkeypatch.setattr(store, "TASK_BYTES", 20_000)
+    docs = corpus(spark)
+
+    def slots(rows):
+        return {r.doc_id: (r["shard"], r.slot) for r in shards.write_shards(rows, "doc_id", "text", 3).collect()}
+
+    first = slots(docs)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        assert slots(docs.repartition(5, "source")) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_number_of_tasks_grows_with_the_data():
+    assert [store.tasks_for(n << 20, 4) for n in (0, 256, 257, 2560)] == [1, 1, 2, 10]
+    assert store.tasks_for(1 << 60, 4) * 4 == store.MAX_TASKS
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     moved = spark.range(4000).select(shards.shard_of(F.col("id"), 9).alias("old"), shards.shard_of(F.col("id"), 10).alias("new")).collect()
     assert all(r.new in (r.old, 9) for r in moved)
