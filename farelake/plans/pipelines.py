@@ -26,9 +26,9 @@ from farelake.operators.filters import day_bounds, month_window
 from farelake.plans import enrich, ingest
 from farelake.sinks import lake as lake_io
 from farelake.sinks import tables
-from farelake.sources.files import read_csv_by_header, read_parquet_cells
+from farelake.sources.files import read_csv_by_header
 from farelake.sources.landing import Landing
-from farelake.sources.remote import fetch_urls, fetch_weather_replies, reply_id
+from farelake.sources.remote import fetch_files, fetch_weather_replies, reply_id
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,7 @@ def process_fetched_month(lake: Lake, dataset: str, month: str, names: Sequence[
     """Like :func:`process_parquet_month`, from the fetched Parquet files ``names`` in ``raw/<dataset>``."""
     counts = StageCounts(month)
     files = lake_io.read_chunks(lake.spark, lake.raw(dataset)).where(F.col("name").isin(list(names)))
-    delivered = counts.read(read_parquet_cells(files, specs.TRIP_LANDING_TYPES))
+    delivered = counts.read(lake_io.parquet_from_chunks(files, specs.TRIP_LANDING_TYPES))
     kept = counts.kept(ingest.month_trips(ingest.conform_trips(delivered, add_absent=False), month))
     out = lake_io.write_processed(kept, lake.processed("trips", month))
     counts.log()
@@ -258,9 +258,7 @@ def land_remote_files(urls: DataFrame, lake: Lake, dataset: str, **fetch_options
     """
     if "name" not in urls.columns:
         urls = urls.withColumn("name", F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1))
-    fetched = fetch_urls(urls, **fetch_options).join(urls.select("url", "name"), "url")
-    files = fetched.select("name", "content")
-    return lake_io.write_file_archive(lake_io.chunks_from_files(files), urls.select("name"), lake.raw(dataset))
+    return lake_io.write_file_archive(fetch_files(urls, **fetch_options), urls.select("name"), lake.raw(dataset))
 
 
 def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> DataFrame:

@@ -14,20 +14,25 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 import sys
+import tempfile
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators.joins import bounded_broadcast
+from farelake.sources import files as file_readers
 
 #: Each write of a processed dataset gets a folder of its own; names sort by time.
 VERSION_PREFIX = "version-"
@@ -56,6 +61,7 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 # Functions here run inside Python tasks; ship their code with the task so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(file_readers)
 
 
 def checksum_columns(content: Column) -> dict[str, Column]:
@@ -95,7 +101,7 @@ def chunks_from_lines(lines: DataFrame, file_col: str = "file_name", line_no_col
 
 
 def chunks_from_files(files: DataFrame, name_col: str = "name", content_col: str = "content") -> DataFrame:
-    """Whole files (one binary cell each, e.g. fetched bodies) as single-chunk archive rows."""
+    """Whole files (one binary cell each) as single-chunk archive rows."""
     return files.select(F.lit(0).cast("bigint").alias("chunk"), F.lit(1).cast("bigint").alias("first_line"),
                         F.col(content_col).alias("content"), F.col(name_col).alias("name"))
 
@@ -223,6 +229,63 @@ def lines_from_chunks(chunks: DataFrame) -> DataFrame:
     return exploded.select("file_name", (F.col("first_line") + F.col("_pos")).cast("bigint").alias("line_no"), "line")
 
 
+def _in_order(chunks: DataFrame) -> DataFrame:
+    """``name, content`` with a file's chunks one after another in one task."""
+    ordered = chunks.where(F.col("content").isNotNull()).repartition("name").sortWithinPartitions("name", "chunk")
+    return ordered.select("name", "content")
+
+
+def _put_together(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, BinaryIO]]:
+    """Name and content of each file in turn; a temporary file holds the content, and memory a few chunks."""
+    rows = (row for batch in batches for row in zip(batch["name"], batch["content"]))
+    for name, parts in groupby(rows, itemgetter(0)):
+        with tempfile.TemporaryFile() as file:
+            for _, content in parts:
+                file.write(content)
+            file.seek(0)
+            yield name, file
+
+
+def _row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes of each row group of Parquet files, with the place they have there, and the file's footer."""
+    for name, file in _put_together(batches):
+        layout = pq.read_metadata(file)
+        footer_at = file.seek(0, 2) - 8 - layout.serialized_size
+        file.seek(footer_at)
+        footer = file.read()
+        for i in range(layout.num_row_groups):
+            columns = [layout.row_group(i).column(j) for j in range(layout.num_columns)]
+            starts = [c.dictionary_page_offset or c.data_page_offset for c in columns]
+            file.seek(min(starts))
+            content = file.read(max(at + c.total_compressed_size for at, c in zip(starts, columns)) - min(starts))
+            yield pd.DataFrame({"name": [name], "row_group": [i], "start": [min(starts)], "content": [content],
+                                "footer_at": [footer_at], "footer": [footer]})
+
+
+def parquet_from_chunks(chunks: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """The rows of archived Parquet files of any size, with columns and types as in ``types``.
+
+    Columns are matched as :func:`farelake.sources.files.parquet_rows` has it. Large files are read by
+    many tasks, each holding one row group at a time.
+    """
+    wanted = T.StructType([T.StructField(name, t) for name, t in types.items()])
+    schema = file_readers.arrow_schema(wanted)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                (group,) = batch.slice(i, 1).to_pylist()
+                with tempfile.TemporaryFile() as file:  # the whole file's size, but empty where it isn't read
+                    for at, content in (("start", "content"), ("footer_at", "footer")):
+                        file.seek(group[at])
+                        file.write(group[content])
+                    yield from file_readers.parquet_rows(file, schema, [group["row_group"]])
+
+    groups = _in_order(chunks).mapInPandas(
+        _row_groups, "name string, row_group int, start long, content binary, footer_at long, footer binary")
+    return groups.repartition("name", "row_group").mapInArrow(rows, wanted)
+
+
 #: Lines of a compressed file that a task returns at a time.
 RETURNED_LINES = 100_000
 
@@ -231,14 +294,13 @@ def lines_from_gzip(chunks: DataFrame) -> DataFrame:
     """Like :func:`lines_from_chunks`, for gzip files; each is unpacked as a stream, never whole."""
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", newline="\n") as text:
-                    numbered = enumerate((line.removesuffix("\n") for line in text), 1)
-                    while some := list(islice(numbered, RETURNED_LINES)):
-                        yield pd.DataFrame({"file_name": name, "line_no": [n for n, _ in some], "line": [t for _, t in some]})
+        for name, file in _put_together(batches):
+            with gzip.open(file, "rt", encoding="utf-8", newline="\n") as text:
+                numbered = enumerate((line.removesuffix("\n") for line in text), 1)
+                while some := list(islice(numbered, RETURNED_LINES)):
+                    yield pd.DataFrame({"file_name": name, "line_no": [n for n, _ in some], "line": [t for _, t in some]})
 
-    return chunks.select("name", "content").mapInPandas(unpack, "file_name string, line_no long, line string")
+    return _in_order(chunks).mapInPandas(unpack, "file_name string, line_no long, line string")
 
 
 def verify_archive(spark: SparkSession, path: str) -> None:

@@ -1,9 +1,8 @@
 """Fetching remote files and API replies on the executors.
 
 The addresses are a DataFrame, repartitioned so each task fetches a few of them; every fetch has a
-timeout and retries with backoff. Bodies come back as binary cells (bounded by the 2 GB cell
-limit), ready to be written to the raw archive at once, so later steps read the archive and never
-fetch again.
+timeout and retries with backoff. Replies come back as binary cells, files of any size in pieces,
+ready to be written to the raw archive at once, so later steps read the archive and never fetch again.
 
 Weather requests are one per month window; the windows themselves are computed by Spark from a
 date range (``sequence`` of month starts, ``last_day`` as the inclusive end).
@@ -12,12 +11,16 @@ date range (``sequence`` of month starts, ``last_day`` as the inclusive end).
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import sys
+import tempfile
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import Any, BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,6 +37,9 @@ FETCH_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+#: A fetched file is cut at the first line feed after so many bytes.
+PIECE_BYTES = 32 << 20
+
 # The daily series requested from the weather archive: position, metrics and time zone.
 WEATHER_LATITUDE = 40.7128
 WEATHER_LONGITUDE = -74.0060
@@ -45,12 +51,14 @@ WEATHER_METRICS: tuple[str, ...] = tuple(m for m, _ in specs.WEATHER_VALUE_MEMBE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fetch_one(url: str, timeout: float, retries: int, backoff: float, fail_on_error: bool) -> tuple[int, bytes]:
+def fetch_one(url: str, timeout: float, retries: int, backoff: float, fail_on_error: bool,
+              read: Callable[[Any], Any] = lambda reply: reply.read()) -> tuple[int, Any]:
+    """The status of the reply and what ``read`` makes of it, its body by default."""
     last: Exception | None = None
     for attempt in range(retries + 1):
         try:
             with urllib.request.urlopen(url, timeout=timeout) as reply:
-                return getattr(reply, "status", None) or 200, reply.read()
+                return getattr(reply, "status", None) or 200, read(reply)
         except urllib.error.HTTPError as err:
             if not fail_on_error and err.code < 500:
                 return err.code, err.read()
@@ -80,6 +88,42 @@ def fetch_urls(urls: DataFrame, *, url_col: str = "url", timeout: float = 60.0,
     return addresses.repartition(n, "url").mapInPandas(fetch, FETCH_SCHEMA)
 
 
+def _save(reply: Any, file: BinaryIO) -> None:
+    """Let ``file`` hold the reply's body and nothing else; raises if the body is shorter than announced."""
+    file.seek(0)
+    file.truncate()
+    shutil.copyfileobj(reply, file, 1 << 20)
+    announced = reply.headers.get("Content-Length")
+    if announced and int(announced) != file.tell():
+        raise OSError(f"{file.tell()} of {announced} bytes arrived")
+
+
+def fetch_files(files: DataFrame, *, timeout: float = 60.0, retries: int = 3, backoff: float = 1.0,
+                max_parallel: int = 256, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Fetch the ``url`` of each of ``files`` on the executors: ``chunk, first_line, content, name``.
+
+    A file passes through a temporary file of its task and comes back in pieces of little more than
+    ``piece_bytes``, so its size is bounded by the disk and not by memory. Pieces end with a line feed, as
+    far as the file has any, and ``first_line`` numbers the first line of each. A file that can't be fetched
+    completely fails the task.
+    """
+    wanted = files.select("url", "name").distinct()
+    n = max(1, min(max_parallel, wanted.count()))
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for url, name in zip(batch["url"], batch["name"]):
+                with tempfile.TemporaryFile() as file:
+                    fetch_one(url, timeout, retries, backoff, True, partial(_save, file=file))
+                    file.seek(0)
+                    chunk, line = 0, 1
+                    while (content := file.read(piece_bytes) + file.readline()) or not chunk:
+                        yield pd.DataFrame({"chunk": [chunk], "first_line": [line], "content": [content], "name": [name]})
+                        chunk, line = chunk + 1, line + content.count(b"\n")
+
+    return wanted.repartition(n, "url", "name").mapInPandas(fetch, "chunk long, first_line long, content binary, name string")
+
+
 def month_windows(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
     """``start_date, end_date`` of each calendar month overlapping ``[first_day, last_day]``
     (inclusive on both ends, clipped to the range)."""

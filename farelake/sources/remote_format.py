@@ -56,7 +56,7 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         _, body = fetch_one(partition.value, fail_on_error=True, **self.fetch)
-        yield from files.parquet_rows(pa.py_buffer(body), files.arrow_schema(self.types))
+        yield from files.parquet_rows(pa.BufferReader(body), files.arrow_schema(self.types))
 
 
 def register(spark: SparkSession) -> None:

@@ -81,6 +81,23 @@ def test_fetch_and_archive_files_by_address(spark, scratch_dir):
         assert row.sha256 == hashlib.sha256(body).hexdigest()
 
 
+def test_fetched_files_are_archived_in_pieces(spark, scratch_dir):
+    text = "".join(f"line {i}\n" for i in range(500)) + "Ås"
+    contents = {"a.csv": text.encode(), "b.bin": bytes(5000), "empty": b""}
+    for name, content in contents.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(content)
+    urls = spark.createDataFrame([(f"file://{scratch_dir}/{name}",) for name in contents], "url string")
+    lake = Lake.open(spark, "fetched_pieces")
+    archive = pipelines.land_remote_files(urls, lake, "files", piece_bytes=1000)
+    assert {r.name: (bytes(r.content), r.sha256) for r in archive.collect()} == {
+        name: (content, hashlib.sha256(content).hexdigest()) for name, content in contents.items()}
+    chunks = lake_io.read_chunks(spark, lake.raw("files")).where("name = 'a.csv'")
+    assert chunks.count() == 5
+    lines = lake_io.lines_from_chunks(chunks).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines] == list(enumerate(text.split("\n"), 1))
+
+
 def test_failed_fetch_raises(spark, scratch_dir):
     urls = spark.createDataFrame([("file://" + os.path.join(scratch_dir, "missing.bin"),)], "url string")
     with pytest.raises(Exception):
