@@ -65,6 +65,17 @@ def test_refresh_then_restore_from_what_it_landed(spark, scratch_dir):
         assert _shown(lake) == _rows(2)
 
 
+def test_restore_from_files_in_pieces(spark, scratch_dir):
+    lake = Lake.open(spark, "restored_pieces")
+    published.refresh(lake, _sources(scratch_dir))
+    for dataset, file, name in ((published.PARQUET_FILES, "c.parquet", "2023-02/c.parquet"), (published.CSV_FILES, "a.csv.gz", "2023-01/a.csv.gz")):
+        urls = spark.createDataFrame([(f"file://{scratch_dir}/{file}", name)], "url string, name string")
+        pipelines.land_remote_files(urls, lake, dataset, piece_bytes=10)
+        assert lake_io.read_chunks(spark, lake.raw(dataset)).where(F.col("name") == name).count() > 1
+    published.restore(lake)
+    assert _shown(lake) == _rows(1)
+
+
 def _spoil(folder, name, text=None):
     if text is None:
         os.remove(f"{folder}/{name}")
