@@ -144,6 +144,17 @@ def test_fetched_parquet_files_are_read_as_trips(spark, scratch_dir):
     assert [tuple(r) for r in got] == [(0, when[0], 0, 1.25), (1, when[0], 3, None)]
 
 
+def test_month_from_a_file_in_pieces_is_read_by_row_groups(spark, scratch_dir):
+    when = [dt.datetime(2023, 2, 1 + i % 28) for i in range(1000)]
+    pq.write_table(pa.table({"VendorID": range(1000), specs.PICKUP: when}), f"{scratch_dir}/a.parquet", row_group_size=300)
+    lake = Lake.open(spark, "trips_in_pieces")
+    urls = spark.createDataFrame([(f"file://{scratch_dir}/a.parquet",)], "url string")
+    pipelines.land_remote_files(urls, lake, "trip_files", piece_bytes=500)
+    assert lake_io.read_chunks(spark, lake.raw("trip_files")).count() > 4
+    trips = pipelines.process_fetched_month(lake, "trip_files", "2023-02", ["a.parquet"])
+    assert [tuple(r) for r in trips.select("VendorID", specs.PICKUP).orderBy("VendorID").collect()] == list(enumerate(when))
+
+
 def test_landed_files_of_a_month_are_archived_byte_for_byte(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "landing zone", "trip_records.parquet")
     for month, name in (("2023-02", "day=1/one.parquet"), ("2023-02", "day=2/one.parquet"), ("2023-03", "day=2/two.parquet")):
