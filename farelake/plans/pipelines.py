@@ -266,7 +266,10 @@ def land_weather_replies(requests: DataFrame, lake: Lake, **fetch_options) -> Da
 
     Returns the replies of this call; those of earlier ones stay in the archive.
     """
-    run = int(time.time())
+    # A run in the same second as the one before must not take over its ids.
+    run = max(int(time.time()), (lake_io.newest_reply(lake.spark, lake.raw("weather_replies")) >> 32) + 1)
     replies = fetch_weather_replies(requests, run, **fetch_options)
     archive = lake_io.write_reply_archive(lake_io.replies_archive(replies), lake.raw("weather_replies"))
+    # Ids are folders, so the bodies of earlier replies, which may be errors, aren't even read.
+    archive = archive.where(F.col("fetch_id").between(run << 32, (run + 1 << 32) - 1))
     return archive.join(requests.select(reply_id(run).alias("fetch_id")), "fetch_id", "left_semi")

@@ -347,6 +347,13 @@ def read_reply_archive(spark: SparkSession, path: str) -> DataFrame:
         "fetch_id", "status_code", "requested_start", "requested_end", "length", "sha256", "content")
 
 
+def newest_reply(spark: SparkSession, path: str) -> int:
+    """The highest fetch id in the archive at ``path``, 0 if it holds none."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/fetch_id=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    return max((int(status.getPath().getName().split("=")[1]) for status in found or []), default=0)
+
+
 def verify_replies(spark: SparkSession, path: str) -> None:
     """Raise unless every archived reply has its stored length and SHA-256."""
     fresh = checksum_columns(F.col("content"))

@@ -158,6 +158,6 @@ def fetch_weather_replies(requests: DataFrame, run: int, **fetch_options) -> Dat
     same reply again, and another run adds replies of its own.
     """
     replies = fetch_urls(requests, fail_on_error=False, **fetch_options)
-    joined = requests.join(replies, "url")
+    joined = F.broadcast(requests).join(replies, "url")  # else Spark, which can't know their size, sends the replies around
     return joined.select(reply_id(run).alias("fetch_id"), "requested_start", "requested_end",
                          "fetched_at", "status_code", F.decode("content", "UTF-8").alias("body"))

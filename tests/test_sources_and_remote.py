@@ -155,6 +155,12 @@ def test_month_from_a_file_in_pieces_is_read_by_row_groups(spark, scratch_dir):
     assert [tuple(r) for r in trips.select("VendorID", specs.PICKUP).orderBy("VendorID").collect()] == list(enumerate(when))
 
 
+def test_weather_requests_go_to_the_replies(spark):
+    requests = remote.weather_request_urls(remote.month_windows(spark, "2023-01-01", "2023-03-31"), "file:///none")
+    plan = remote.fetch_weather_replies(requests, 1)._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildLeft" in plan and "BuildRight" not in plan
+
+
 def test_landed_files_of_a_month_are_archived_byte_for_byte(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "landing zone", "trip_records.parquet")
     for month, name in (("2023-02", "day=1/one.parquet"), ("2023-02", "day=2/one.parquet"), ("2023-03", "day=2/two.parquet")):
