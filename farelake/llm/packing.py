@@ -39,6 +39,8 @@ class _Ids(dict):
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.earlier: dict[bytes, bytes] = {}
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): parts(c.lower())[0][0] for c in map(chr, range(0x80, 0x130)) if c.isalpha()}
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.earlier.get(word) or self._encoded(word)
@@ -55,6 +57,8 @@ class _Ids(dict):
             return self[word[:-1]] + self[word[-1:]]
         if word.isalpha():  # letters from A to Z: nothing to normalise or to part
             ids = [token.id for token in self.tokenizer.model.tokenize(text.lower())]
+        elif text.isalpha() and max(text) < "\u0130":  # nor here, but the model has its own signs for these letters
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.lower().translate(self.letters))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -70,7 +74,8 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id
     """The documents as pieces of at most ``capacity`` tokens: ``key, piece, start, length, ids``.
 
     ``tokenizer`` is the content of a tokenizer file. It must lower-case texts, drop white space and
-    part letters from marks, so that words can be encoded one by one. ``end_id`` ends each document; null and empty texts consist of it alone.
+    part letters from marks, so that words can be encoded one by one. A model that has signs of its own for
+    letters must have them letter by letter. ``end_id`` ends each document; null and empty texts consist of it alone.
     Only documents of more than ``capacity`` tokens are cut. ``key`` is the document's ``doc_id``,
     ``piece`` counts its pieces from 0, ``start`` is the number of its tokens before the piece, and
     ``ids`` holds the token ids, four bytes each, lowest byte first. Repeated rows are documents of

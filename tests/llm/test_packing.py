@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farelake.llm.packing import Packing, packed, sequences, token_pieces
+from farelake.llm.packing import Packing, _Ids, packed, sequences, token_pieces
 
 END = 1
 
@@ -67,6 +67,14 @@ def test_documents_read_back_from_sequences(spark, tokenizer_file):
     assert len(whole) == sum(plain_best_fit([r.length for r in got], 64).values())
 
 
+def test_words_of_accented_letters_have_the_tokenizers_ids(tokenizer_file):
+    plain = Tokenizer.from_str(tokenizer_file)
+    known = _Ids(plain)
+    for letter in map(chr, range(0xC0, 0x180)):
+        for word in (letter, f"Caf{letter}s", f"{letter}{letter}."):
+            assert np.frombuffer(known[word.encode()], "<u4").tolist() == plain.encode(word, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, tokenizer_file):
     docs = spark.createDataFrame([], "d string, t string")
     assert packed(token_pieces(docs, "d", "t", tokenizer_file, END, 64), 64).count() == 0
